@@ -139,3 +139,46 @@ def read_current(spark: SparkSession, table_root: str, schema: T.StructType | No
         raise FileNotFoundError(f"no committed version under {table_root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(folder)
+
+
+def write_batch_version(df: DataFrame, table_root: str, batch_id: int, partition_by=None) -> str:
+    """Writes the version of a table produced by micro-batch ``batch_id``.
+
+    The folder name starts with the zero-padded batch id and ends with a unique suffix, so
+    a replayed batch writes a fresh folder instead of touching an earlier attempt.
+    """
+    return write_version(df, table_root, partition_by, version=f"b{batch_id + 1:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def batch_versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+    """Committed batch versions as (batch number, folder), oldest first; the initial version is -1."""
+    found = []
+    for name in list_dirs(spark, table_root):
+        folder = f"{table_root.rstrip('/')}/{name}"
+        if name.startswith("b") and name[1:13].isdigit() and is_committed(spark, folder):
+            found.append((int(name[1:13]) - 1, folder))
+    return sorted(found)
+
+
+def version_before(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
+    """Folder of the newest committed version written by a batch before ``batch_id``."""
+    older = [folder for b, folder in batch_versions(spark, table_root) if b < batch_id]
+    return older[-1] if older else None
+
+
+def latest_batch_version(spark: SparkSession, table_root: str) -> str | None:
+    versions = batch_versions(spark, table_root)
+    return versions[-1][1] if versions else None
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read: folders as they are, a single file as a one-file glob.
+
+    Spark's file stream source needs a folder or a glob; a table stored as one Parquet file
+    is read through a glob matching exactly that file name.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        head, last = path[:-1], path[-1]
+        return f"{head}[{last}]"
+    return path
