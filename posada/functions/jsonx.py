@@ -43,44 +43,46 @@ def json_type(v: Column) -> Column:
     )
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(type_of(v).startswith("OBJECT<"), F.lit(False))
+def is_object(v: Column, t: Column | None = None) -> Column:
+    t = type_of(v) if t is None else t
+    return F.coalesce(t.startswith("OBJECT<"), F.lit(False))
 
 
-def is_integer(v: Column) -> Column:
+def is_integer(v: Column, t: Column | None = None) -> Column:
     """A JSON number without a fractional part that fits a bigint."""
-    t = type_of(v)
+    t = type_of(v) if t is None else t
     integral = t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
     return F.coalesce(integral & F.try_variant_get(v, "$", "bigint").isNotNull(), F.lit(False))
 
 
-def is_finite_number(v: Column) -> Column:
-    t = type_of(v)
+def is_finite_number(v: Column, t: Column | None = None) -> Column:
+    t = type_of(v) if t is None else t
     d = F.try_variant_get(v, "$", "double")
     exact = t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL(")
     floating = t.isin("DOUBLE", "FLOAT") & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.coalesce(exact | floating, F.lit(False))
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(type_of(v) == "STRING", F.lit(False))
+def is_string(v: Column, t: Column | None = None) -> Column:
+    t = type_of(v) if t is None else t
+    return F.coalesce(t == "STRING", F.lit(False))
 
 
-def is_string_array(v: Column) -> Column:
+def is_string_array(v: Column, t: Column | None = None) -> Column:
     """A JSON array whose elements are all strings (an empty array qualifies)."""
-    t = type_of(v)
+    t = type_of(v) if t is None else t
     arr = F.try_variant_get(v, "$", "array<string>")
     shaped = t.isin("ARRAY<STRING>", "ARRAY<VOID>") & arr.isNotNull()
     no_nulls = ~F.exists(arr, lambda x: x.isNull())
     return F.coalesce(shaped & no_nulls, F.lit(False))
 
 
-def as_bigint(v: Column) -> Column:
-    return F.when(is_integer(v), F.try_variant_get(v, "$", "bigint"))
+def as_bigint(v: Column, t: Column | None = None) -> Column:
+    return F.when(is_integer(v, t), F.try_variant_get(v, "$", "bigint"))
 
 
-def as_string(v: Column) -> Column:
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+def as_string(v: Column, t: Column | None = None) -> Column:
+    return F.when(is_string(v, t), F.try_variant_get(v, "$", "string"))
 
 
 def number_text(v: Column) -> Column:
@@ -88,6 +90,6 @@ def number_text(v: Column) -> Column:
     return F.to_json(v)
 
 
-def as_money(v: Column) -> Column:
+def as_money(v: Column, t: Column | None = None) -> Column:
     """A finite JSON number rounded half-up to decimal(10,2) from its decimal text; null if it does not fit."""
-    return F.when(is_finite_number(v), number_text(v).try_cast("decimal(10,2)"))
+    return F.when(is_finite_number(v, t), number_text(v).try_cast("decimal(10,2)"))

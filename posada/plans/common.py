@@ -27,3 +27,14 @@ def write_and_read(df: DataFrame, folder: str, partition_by=None) -> DataFrame:
     writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder) if not partition_by else \
         df.sparkSession.read.parquet(folder)
+
+
+def validated_calls(api_requests: DataFrame, folder: str) -> DataFrame:
+    """The distinct write calls, validated once and written, read back for every later use.
+
+    Writing them first keeps later filters on ``valid`` from being pushed into the JSON
+    parsing (which would parse each body again for every predicate).
+    """
+    from posada.operators.validation import validated_requests
+
+    return write_and_read(validated_requests(api_requests), folder)

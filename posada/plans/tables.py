@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from posada import schemas
-from posada.operators import history, mutations, serving, validation
-from posada.plans.common import load, output_folder, write_and_read
+from posada.operators import history, mutations, serving
+from posada.plans.common import load, output_folder, validated_calls, write_and_read
 from posada.sources import json_export, layout, requests, snapshots
 from posada.sources.tables import read_current, table_path, table_scan as scan, write_version
 
@@ -22,7 +22,7 @@ SNAPSHOT_AT = _dt.datetime(2026, 9, 1, 3, 0, 0, tzinfo=UTC)
 def user_registration_batch(spark: SparkSession, root: str) -> DataFrame:
     users, api = load(spark, root, "users", "api_requests")
     out = output_folder(spark, "user_registration_batch")
-    outcomes, new_users = mutations.users_register(users, validation.validated_requests(api))
+    outcomes, new_users = mutations.users_register(users, validated_calls(api, f"{out}/requests"))
     result = write_and_read(outcomes, f"{out}/outcomes")
     write_version(new_users, f"{out}/users")
     return result
@@ -31,7 +31,7 @@ def user_registration_batch(spark: SparkSession, root: str) -> DataFrame:
 def listing_create_batch(spark: SparkSession, root: str) -> DataFrame:
     listings, users, api = load(spark, root, "listings", "users", "api_requests")
     out = output_folder(spark, "listing_create_batch")
-    outcomes, new_listings = mutations.listings_create(listings, users, validation.validated_requests(api))
+    outcomes, new_listings = mutations.listings_create(listings, users, validated_calls(api, f"{out}/requests"))
     result = write_and_read(outcomes, f"{out}/outcomes")
     write_version(new_listings, f"{out}/listings")
     return result
@@ -40,7 +40,7 @@ def listing_create_batch(spark: SparkSession, root: str) -> DataFrame:
 def listing_replace_batch(spark: SparkSession, root: str) -> DataFrame:
     listings, users, api = load(spark, root, "listings", "users", "api_requests")
     out = output_folder(spark, "listing_replace_batch")
-    outcomes, new_listings = mutations.listings_replace(listings, users, validation.validated_requests(api))
+    outcomes, new_listings = mutations.listings_replace(listings, users, validated_calls(api, f"{out}/requests"))
     write_and_read(outcomes, f"{out}/outcomes")
     folder = write_version(new_listings, f"{out}/listings")
     return spark.read.schema(schemas.LISTINGS).parquet(folder)

@@ -30,8 +30,13 @@ WRITE_ENDPOINTS = ("book", "set_status", "register", "create_listing", "replace_
 
 
 def distinct_calls(api_requests: DataFrame) -> DataFrame:
-    """One row per seq; rows repeated with the same seq are exact copies."""
-    return api_requests.dropDuplicates(["seq"])
+    """One row per seq.
+
+    The log stores a repeated call as an exact copy of the whole row, so a hash
+    aggregation over all columns removes repeats (map-side first) without the sort that
+    keeping the first value of each string column per seq would need.
+    """
+    return api_requests.distinct()
 
 
 def _endpoint(method: Column, route: Column) -> tuple[Column, Column]:

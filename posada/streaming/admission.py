@@ -51,7 +51,9 @@ def run_admission(spark: SparkSession, source: str, bookings: DataFrame, listing
             high = spark.read.schema(OUTCOME_SCHEMA).parquet(*done).agg(F.max("seq")).first()[0]
             if high is not None:
                 calls = calls.where(F.col("seq") > F.lit(high))
-        validated = validation.validated_requests(calls)
+        req_folder = f"{root}/requests/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        validation.validated_requests(calls).write.mode("errorifexists").parquet(req_folder)
+        validated = spark.read.parquet(req_folder)
         outcomes, new_bookings = admission.replay(state, listings, users, validated, id_base=id_base,
                                                   with_status_changes=True)
         folder = f"{root}/decisions/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
