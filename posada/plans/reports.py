@@ -249,3 +249,87 @@ def review_booking_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_summary(_all_tables(spark, root))
+
+REVIEW_BOOKING_MISMATCH_SQL = """
+SELECT r.id AS review_id, r.booking_id,
+       CASE WHEN b.id IS NULL THEN 'unknown_booking'
+            WHEN r.property_id IS DISTINCT FROM b.property_id THEN 'wrong_listing'
+            WHEN r.guest_id IS DISTINCT FROM b.guest_id THEN 'wrong_guest'
+            WHEN r.id > (SELECT min(r2.id) FROM reviews r2 WHERE r2.booking_id = r.booking_id) THEN 'second_review'
+       END AS problem
+FROM reviews r LEFT JOIN bookings b ON b.id = r.booking_id
+WHERE problem IS NOT NULL
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'listings' AS child_table, id AS child_id, 'owner_id' AS "column", owner_id AS value FROM listings
+    WHERE owner_id IS NOT NULL AND owner_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'bookings', id, 'guest_id', guest_id FROM bookings
+    WHERE guest_id IS NOT NULL AND guest_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'reviews', id, 'guest_id', guest_id FROM reviews
+    WHERE guest_id IS NOT NULL AND guest_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'activity_log', id, 'user_id', user_id FROM activity_log
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'bookings', id, 'property_id', property_id FROM bookings
+    WHERE property_id IS NOT NULL AND property_id NOT IN (SELECT id FROM listings)
+  UNION ALL SELECT 'reviews', id, 'property_id', property_id FROM reviews
+    WHERE property_id IS NOT NULL AND property_id NOT IN (SELECT id FROM listings)
+  UNION ALL SELECT 'reviews', id, 'booking_id', booking_id FROM reviews
+    WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT id FROM bookings)
+  UNION ALL SELECT 'payments', payment_id, 'booking_id', booking_id FROM payments
+    WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT id FROM bookings))
+"""
+
+USER_COLLECTIONS_SQL = """
+SELECT u.id,
+  coalesce((SELECT list_sort(list(DISTINCT l.id)) FROM listings l WHERE l.owner_id = u.id), []) AS listing_ids,
+  coalesce((SELECT list_sort(list(DISTINCT b.id)) FROM bookings b WHERE b.guest_id = u.id), []) AS booking_ids,
+  coalesce((SELECT list_sort(list(DISTINCT r.id)) FROM reviews r WHERE r.guest_id = u.id), []) AS review_ids,
+  coalesce((SELECT list_sort(list(DISTINCT a.id)) FROM activity_log a WHERE a.user_id = u.id), []) AS activity_ids
+FROM users u
+"""
+
+LISTING_COLLECTIONS_SQL = """
+SELECT l.id,
+  coalesce((SELECT list_sort(list(DISTINCT b.id)) FROM bookings b WHERE b.property_id = l.id), []) AS booking_ids,
+  coalesce((SELECT list_sort(list(DISTINCT r.id)) FROM reviews r WHERE r.property_id = l.id), []) AS review_ids
+FROM listings l
+"""
+
+OCCUPANCY_BY_LISTING_MONTH_SQL = """
+WITH nights AS (
+  SELECT DISTINCT b.property_id AS listing_id, CAST(g.d AS DATE) AS d
+  FROM bookings b, generate_series(CAST(b.check_in AS TIMESTAMP), CAST(b.check_out AS TIMESTAMP) - INTERVAL 1 DAY,
+                                   INTERVAL 1 DAY) g(d)
+  WHERE b.status IN ('confirmada', 'pendiente') AND b.check_in < b.check_out
+    AND b.property_id IN (SELECT id FROM listings))
+SELECT listing_id, month, CAST(count(*) AS INT) AS booked_nights,
+       count(*) / CAST(datediff('day', month, CAST(month + INTERVAL 1 MONTH AS DATE)) AS DOUBLE) AS occupancy
+FROM (SELECT listing_id, CAST(date_trunc('month', d) AS DATE) AS month FROM nights
+      WHERE d >= DATE '2026-01-01' AND d < DATE '2027-01-01')
+GROUP BY listing_id, month
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT * FROM (
+  SELECT 'users' AS "table", 'id' AS "column", CAST(id AS VARCHAR) AS value, count(*) AS rows,
+         count(DISTINCT users) AS distinct_rows FROM users WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT 'users', 'email', email, count(*), count(DISTINCT users) FROM users
+    WHERE email IS NOT NULL GROUP BY email
+  UNION ALL SELECT 'listings', 'id', CAST(id AS VARCHAR), count(*), count(DISTINCT listings) FROM listings
+    WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT 'bookings', 'id', CAST(id AS VARCHAR), count(*), count(DISTINCT bookings) FROM bookings
+    WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT 'reviews', 'id', CAST(id AS VARCHAR), count(*), count(DISTINCT reviews) FROM reviews
+    WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT 'activity_log', 'id', CAST(id AS VARCHAR), count(*), count(DISTINCT activity_log) FROM activity_log
+    WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT 'api_requests', 'seq', CAST(seq AS VARCHAR), count(*), count(DISTINCT api_requests)
+    FROM api_requests WHERE seq IS NOT NULL GROUP BY seq
+  UNION ALL SELECT 'listing_changes', 'change_id', CAST(change_id AS VARCHAR), count(*), count(DISTINCT listing_changes)
+    FROM listing_changes WHERE change_id IS NOT NULL GROUP BY change_id
+  UNION ALL SELECT 'payments', 'payment_id', CAST(payment_id AS VARCHAR), count(*), count(DISTINCT payments)
+    FROM payments WHERE payment_id IS NOT NULL GROUP BY payment_id)
+WHERE rows > 1
+"""

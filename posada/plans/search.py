@@ -163,3 +163,41 @@ def double_booking_audit(spark: SparkSession, root: str) -> DataFrame:
 def free_date_ranges(spark: SparkSession, root: str) -> DataFrame:
     listings, bookings = load(spark, root, "listings", "bookings")
     return availability.free_date_ranges(listings, bookings, _dt.date(2026, 6, 1), _dt.date(2026, 9, 1))
+
+#: Overlapping active pairs of one listing.
+DOUBLE_BOOKING_AUDIT_SQL = """
+SELECT a.property_id, a.id AS first_id, b.id AS second_id
+FROM bookings a JOIN bookings b ON a.property_id = b.property_id AND a.id < b.id
+WHERE a.status IN ('confirmada', 'pendiente') AND b.status IN ('confirmada', 'pendiente')
+  AND a.check_in < b.check_out AND a.check_out > b.check_in
+"""
+
+#: Example lookups by id.
+USERS_BY_ID_SQL = """
+SELECT q.id, u.id IS NOT NULL AS found, u.name, u.email, u.role, u.created_at
+FROM (VALUES (1), (7), (42), (999999999999)) q(id) LEFT JOIN users u ON u.id = q.id
+"""
+LISTINGS_BY_ID_SQL = """
+SELECT q.id, l.id IS NOT NULL AS found, l.owner_id, l.name, l.description, l.kind, l.city, l.address, l.location,
+       l.price, l.amenities, l.tags, l.status, l.rating, l.created_at
+FROM (VALUES (1), (3), (20), (999999999999)) q(id) LEFT JOIN listings l ON l.id = q.id
+"""
+BOOKINGS_BY_ID_SQL = """
+SELECT q.id, b.id IS NOT NULL AS found, b.property_id, b.guest_id, b.check_in, b.check_out, b.total_price, b.status,
+       b.created_at
+FROM (VALUES (1), (2), (999999999999)) q(id) LEFT JOIN bookings b ON b.id = q.id
+"""
+
+#: Free runs of listed listings within June to August 2026, from a calendar of nights.
+FREE_DATE_RANGES_SQL = """
+WITH nights AS (
+  SELECT l.id AS listing_id, CAST(d AS DATE) AS d
+  FROM listings l, generate_series(DATE '2026-06-01', DATE '2026-08-31', INTERVAL 1 DAY) g(d)
+  WHERE l.status = 'disponible'),
+free AS (
+  SELECT n.listing_id, n.d FROM nights n
+  WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.property_id = n.listing_id
+                    AND b.status IN ('confirmada', 'pendiente') AND b.check_in <= n.d AND n.d < b.check_out)),
+grp AS (SELECT listing_id, d, d - CAST(row_number() OVER (PARTITION BY listing_id ORDER BY d) AS INT) AS g FROM free)
+SELECT listing_id, min(d) AS free_from, CAST(max(d) + 1 AS DATE) AS free_to FROM grp GROUP BY listing_id, g
+"""

@@ -143,3 +143,23 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     return scan(spark, table_path(root, "listings"), "listings", verify_all_files=True)
 
 
+
+#: Listings after every change: the last change per id by (changed_at, change_id) wins.
+LISTING_CDC_UPSERT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_changes),
+last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT id, owner_id, name, description, kind, city, address, location, price, amenities, tags, status, rating,
+       created_at FROM last WHERE op <> 'delete'
+UNION ALL
+SELECT * FROM listings WHERE id NOT IN (SELECT id FROM last)
+"""
+
+#: Listings as they stood at 2026-06-30 23:59:59 UTC.
+LISTING_RESTORE_AS_OF_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_changes WHERE changed_at <= TIMESTAMPTZ '2026-06-30 23:59:59+00'),
+last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT id, owner_id, name, description, kind, city, address, location, price, amenities, tags, status, rating,
+       created_at FROM last WHERE op <> 'delete'
+UNION ALL
+SELECT * FROM listings WHERE id NOT IN (SELECT id FROM last)
+"""

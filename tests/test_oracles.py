@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from posada.plans import reports, search
+from posada.plans import reports, search, tables
 
 from .conftest import assert_same_rows, duck, small_folders
 
@@ -36,6 +36,19 @@ CASES = [
     (reports.reviews_with_context, reports.REVIEWS_WITH_CONTEXT_SQL),
     (reports.activity_with_user, reports.ACTIVITY_WITH_USER_SQL),
     (reports.email_case_collisions, reports.EMAIL_CASE_COLLISIONS_SQL),
+    (search.double_booking_audit, search.DOUBLE_BOOKING_AUDIT_SQL),
+    (search.users_by_id, search.USERS_BY_ID_SQL),
+    (search.listings_by_id, search.LISTINGS_BY_ID_SQL),
+    (search.bookings_by_id, search.BOOKINGS_BY_ID_SQL),
+    (search.free_date_ranges, search.FREE_DATE_RANGES_SQL),
+    (reports.review_booking_mismatch, reports.REVIEW_BOOKING_MISMATCH_SQL),
+    (reports.orphan_rows, reports.ORPHAN_ROWS_SQL),
+    (reports.user_collections, reports.USER_COLLECTIONS_SQL),
+    (reports.listing_collections, reports.LISTING_COLLECTIONS_SQL),
+    (reports.occupancy_by_listing_month, reports.OCCUPANCY_BY_LISTING_MONTH_SQL),
+    (reports.duplicate_keys, reports.DUPLICATE_KEYS_SQL),
+    (tables.listing_cdc_upsert, tables.LISTING_CDC_UPSERT_SQL),
+    (tables.listing_restore_as_of, tables.LISTING_RESTORE_AS_OF_SQL),
 ]
 
 
