@@ -110,9 +110,11 @@ def snapshot_verify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_json_export(spark: SparkSession, root: str) -> DataFrame:
-    (listings,) = load(spark, root, "listings")
+    """Writes listings and users (without password hashes) as JSON lines; returns the listings read back."""
+    listings, users = load(spark, root, "listings", "users")
     out = output_folder(spark, "response_json_export")
     json_export.json_export(listings, json_export.LISTING_RESPONSE, f"{out}/listings")
+    json_export.json_export(users, json_export.USER_RESPONSE, f"{out}/users")
     return json_export.read_export(spark, f"{out}/listings")
 
 

@@ -18,7 +18,7 @@ LISTING_RESPONSE = [
 #: Response keys of a user; the password hash is never exported.
 USER_RESPONSE = [("nombre", "name"), ("email", "email"), ("rol", "role"), ("id", "id"), ("creado_en", "created_at")]
 
-_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
 def _value(response_key: str, column: str):

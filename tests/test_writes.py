@@ -182,7 +182,7 @@ def test_json_export_and_layout(spark):
         doc = back[r["id"]]
         assert set(doc) == {k for k, _ in json_export.LISTING_RESPONSE}
         assert doc["precio"] == float(r["price"]) and doc["nombre"] == r["name"]
-        assert doc["creado_en"].endswith("Z") or doc["creado_en"][-6] in "+-"
+        assert doc["creado_en"].endswith("+00:00")
     layout.clustered_write(bookings, f"{root}/bookings", ["status"], ["check_in"])
     again = layout.read_clustered(spark, f"{root}/bookings", schemas.BOOKING_COLUMNS)
     assert rows_of(again.collect()) == rows_of(bookings.collect())
