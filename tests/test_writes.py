@@ -74,6 +74,7 @@ def test_validation_rules(spark):
 
 
 def _users(spark):
+    """One account made up for the test."""
     return spark.createDataFrame([(1, "Ana", "a@x.com", "0" * 64, "huesped", T0)], schemas.USERS)
 
 
