@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import exact, simhash
+from posada.llm import exact, lines, mixing, simhash
 from posada.session import apply_conf
 from posada.sources.tables import table_path
 
@@ -36,3 +36,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its repeated lines taken out."""
+    return lines.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability in a mixture of tempered shares, and whether it is drawn."""
+    found = mixing.mixed(_table(spark, folder, "documents"))
+    return found.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "probability", "sampled")
