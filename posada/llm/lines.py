@@ -11,34 +11,40 @@ from posada.llm.common import stored
 MIN_WORDS = 4
 #: From this many words on, one edited word still makes a line a repeat.
 EDIT_WORDS = 8
-#: Candidate lines up to this count are sent to every task; more are joined by a shuffle.
+#: Rows of line identities up to this count are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 _LINE = ["a", "b"]
 
 
+def _word_count(line: Column) -> Column:
+    """Words between single spaces, counted on bytes."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row (doc_id, text_hash, pos, line, n_words, a, b) per line; a, b identify its content."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")))
     rows = rows.select("doc_id", "text_hash", "pos", F.btrim("col").alias("line"))
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    rows = rows.withColumn("n_words", spaces + 1).filter(F.col("n_words") >= MIN_WORDS)
+    rows = rows.withColumn("n_words", _word_count(F.col("line"))).filter(F.col("n_words") >= MIN_WORDS)
     first = F.xxhash64("line")
     return rows.withColumns({"a": first, "b": F.xxhash64("line", first)})
 
 
 def _ends(words: Column) -> list[Column]:
-    """Hashes of a line's first and last four words, and of eight where it is long enough.
+    """Hashes of about the first and the last half of a line; null in short lines.
 
-    One edit leaves the first or the last words of a line as they are.  Lines of about sixteen
-    words get both lengths, so that an edit that changes the count cannot part two lines.
+    One edit leaves the first or the last words as they are.  Halves are rounded down to a power
+    of two, that of the line and that of a line with one word more, so that lines whose counts
+    differ by one have a length in common.
     """
-    def end(count: int, side: str):
-        part = F.substring_index("line", " ", count if side == "first" else -count)
-        fits = words <= 17 if count == 4 else words >= 16
-        return F.when(fits & (words >= EDIT_WORDS), F.xxhash64(F.lit(f"{side}{count}"), part))
+    def end(count: Column, side: int):
+        part = F.call_function("substring_index", F.col("line"), F.lit(" "), count * side)
+        return F.when(words >= EDIT_WORDS, F.xxhash64(F.lit(side), part))
 
-    return [end(n, side) for n in (4, 8) for side in ("first", "last")]
+    half = lambda count: F.pow(F.lit(2), F.floor(F.log2(count) - 1)).cast("int")
+    more = F.when(half(words + 1) > half(words), half(words + 1))
+    return [end(half(words), side) for side in (1, -1)] + [F.when(more.isNotNull(), end(more, side)) for side in (1, -1)]
 
 
 def different_lines(docs: DataFrame) -> DataFrame:
@@ -49,48 +55,49 @@ def different_lines(docs: DataFrame) -> DataFrame:
     return lines.groupBy(*_LINE, "n_words", "ends").agg(F.min(place).alias("place"))
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for sending to every task if they are at most :data:`BROADCAST_ROWS`."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that share their first or last words with another line, with their words."""
     ends = lines.select(*_LINE, "place", F.explode("ends").alias("end")).filter("end IS NOT NULL")
     shared = ends.groupBy("end").agg(F.count("*").alias("n")).filter("n > 1")
     found = stored(ends.join(shared, "end", "left_semi").select(*_LINE, "place").distinct(), "lines")
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
     at = (F.col("l.a") == F.col("f.a")) & (F.col("l.b") == F.col("f.b")) & \
         F.col("l.doc_id").eqNullSafe(F.col("f.place.doc_id")) & \
         (F.col("l.text_hash") == F.col("f.place.text_hash")) & (F.col("l.pos") == F.col("f.place.pos"))
-    texts = _lines(docs).alias("l").join(found.alias("f"), at).select("l.a", "l.b", "f.place", "l.line")
+    texts = _lines(docs).alias("l").join(_sent(found).alias("f"), at).select("l.a", "l.b", "f.place", "l.line")
     return stored(texts.dropDuplicates(_LINE).withColumn("words", F.split("line", " ")).drop("line"), "lines")
 
 
 def _variants(candidates: DataFrame) -> DataFrame:
-    """Each line and the line without each one of its words, as hashed keys (kind, size, x, y).
+    """Each line, and the line without each one of its words, as a row with a hashed key (x, y).
 
     A sequence is hashed as the sum of hashes of its words with their places, so that every
-    variant follows from running sums in one pass over the line.  Kind ``gap`` leaves the gap
-    open: two lines with such a key in common differ in the word at the gap only.  Kind ``run``
-    closes it: the key of a line that lacks the word altogether.
+    variant follows from running sums in one pass over the line.  Where ``open`` is true the gap
+    stays open: two lines with such a key in common differ in the word at the gap only.
+    Otherwise it is closed, which gives the key of a line that lacks the word altogether.
+    ``gap`` is the place of the word left out, -1 for the whole line.
     """
-    words = candidates.select(*_LINE, "place", F.size("words").alias("size"), F.posexplode("words").alias("i", "word"))
-    part = lambda salt, place: F.xxhash64(F.lit(salt), F.col("word"), place).bitwiseAND((1 << 40) - 1)
+    words = candidates.select(*_LINE, F.posexplode("words").alias("i", "word"))
     line = Window.partitionBy(*_LINE)
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    sums = words
-    for name in ("x", "y"):
-        here, moved = part(name, F.col("i")), part(name, F.col("i") - 1)
-        sums = sums.withColumns({f"{name}_here": here, f"{name}_moved": moved})
-    sums = sums.withColumns({f"{n}_all": F.sum(f"{n}_here").over(line) for n in ("x", "y")} |
-                            {f"{n}_rest": F.sum(f"{n}_moved").over(line) for n in ("x", "y")} |
-                            {f"{n}_left": F.coalesce(F.sum(f"{n}_here").over(before), F.lit(0)) for n in ("x", "y")} |
-                            {f"{n}_skip": F.coalesce(F.sum(f"{n}_moved").over(before), F.lit(0)) for n in ("x", "y")})
-    gap = [F.col(f"{n}_all") - F.col(f"{n}_here") for n in ("x", "y")]
-    run = [F.col(f"{n}_left") + F.col(f"{n}_rest") - F.col(f"{n}_skip") - F.col(f"{n}_moved") for n in ("x", "y")]
-    key = lambda kind, size, at, xy: F.struct(F.lit(kind).alias("kind"), size.alias("size"), at.alias("gap"),
-                                              xy[0].alias("x"), xy[1].alias("y"))
-    whole = F.when(F.col("i") == 0, key("run", F.col("size"), F.lit(-1), [F.col("x_all"), F.col("y_all")]))
-    keys = F.array(key("gap", F.col("size"), F.col("i"), gap), key("run", F.col("size") - 1, F.col("i"), run), whole)
-    return sums.select(*_LINE, "place", F.explode(keys).alias("key")).filter("key IS NOT NULL").select(
-        *_LINE, "place", "key.*")
+    sums, opened, closed, whole = {}, [], [], []
+    for salt, n in enumerate(("x", "y")):
+        part = lambda place: F.xxhash64(F.lit(salt), "word", place).bitwiseAND((1 << 40) - 1)
+        words = words.withColumns({f"{n}0": part(F.col("i")), f"{n}1": part(F.col("i") - 1)})
+        sums |= {f"{n}_all": F.sum(f"{n}0").over(line), f"{n}_moved": F.sum(f"{n}1").over(line),
+                 f"{n}_left": F.coalesce(F.sum(F.col(f"{n}0") - F.col(f"{n}1")).over(before), F.lit(0))}
+        opened.append((F.col(f"{n}_all") - F.col(f"{n}0")).alias(n))
+        closed.append((-(F.col(f"{n}_left") + F.col(f"{n}_moved") - F.col(f"{n}1"))).alias(n))
+        whole.append((-F.col(f"{n}_all")).alias(n))
+    key = lambda is_open, gap, xy: F.struct(F.lit(is_open).alias("open"), gap.alias("gap"), *xy)
+    keys = F.array(key(True, F.col("i"), opened), key(False, F.col("i"), closed),
+                   F.when(F.col("i") == 0, key(False, F.lit(-1), whole)))
+    rows = words.withColumns(sums).select(*_LINE, F.explode(keys).alias("key")).filter("key IS NOT NULL")
+    return rows.select(*_LINE, "key.*")
 
 
 def _without(words: Column, gap: Column) -> Column:
@@ -101,20 +108,21 @@ def _without(words: Column, gap: Column) -> Column:
 def edited_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The (a, b) of every line that an earlier different line equals but for one word.
 
-    The word may be changed, added or left out.  Keys of kind ``gap`` link a line to the
-    earliest line that has the key; keys of kind ``run`` link a whole line to the lines that have
-    one word more.  So no group is paired with itself, and every link is checked on the words.
+    The word may be changed, added or left out.  Keys with an open gap link a line to the earliest
+    line that has the key; the others link a whole line and those that have one word more, each to
+    the earliest of the other kind.  So no group is paired with itself, and every link is
+    checked on the words.
     """
     candidates = _candidates(docs, lines)
-    keys = ["kind", "size", "x", "y"]
     variants = _variants(candidates)
+    shared = stored(variants.groupBy("x", "y").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "lines")
+    variants = stored(variants.join(_sent(shared), ["x", "y"], "left_semi").join(
+        candidates.select(*_LINE, "place"), _LINE), "lines")
     is_whole = F.col("gap") < 0
     least = lambda which: F.min(F.when(which, F.struct("place", "gap", *_LINE)))
-    firsts = variants.groupBy(*keys).agg(F.count("*").alias("n"), least(is_whole).alias("whole"),
-                                         least(~is_whole).alias("part"))
-    firsts = stored(firsts.filter("n > 1 AND (kind = 'gap' OR whole IS NOT NULL AND part IS NOT NULL)").drop("n"), "lines")
-    linked = variants.join(firsts, keys).withColumn("other", F.when(is_whole | (F.col("kind") == "gap"), F.col("part"))
-                                                    .otherwise(F.col("whole"))).filter("other.place < place")
+    firsts = stored(variants.groupBy("x", "y").agg(least(is_whole).alias("whole"), least(~is_whole).alias("part")), "lines")
+    linked = variants.join(firsts, ["x", "y"]).withColumn(
+        "other", F.when(is_whole | F.col("open"), F.col("part")).otherwise(F.col("whole"))).filter("other.place < place")
     linked = linked.select(*_LINE, "gap", F.col("other.a").alias("oa"), F.col("other.b").alias("ob"),
                            F.col("other.gap").alias("ogap"))
     mine, theirs = candidates.select(*_LINE, "words"), candidates.select(
@@ -140,8 +148,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = kept.groupBy(F.col("place.doc_id").alias("kept_id"), F.col("place.text_hash").alias("kept_hash")).agg(
         F.collect_list("place.pos").alias("kept_lines"))
     parts = F.split("doc.text", "\n")
-    count = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit(""))) + 1
-    short = F.filter(F.transform(parts, lambda part, i: F.when(count(F.btrim(part)) < MIN_WORDS, i)),
+    short = F.filter(F.transform(parts, lambda part, i: F.when(_word_count(F.btrim(part)) < MIN_WORDS, i)),
                      lambda i: i.isNotNull())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     rows = rows.withColumns({"parts": parts, "short": short, "text_hash": F.xxhash64("doc.text")})

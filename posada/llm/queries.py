@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import exact, lines, mixing, simhash
+from posada.llm import exact, licenses, lines, mixing, simhash
 from posada.session import apply_conf
 from posada.sources.tables import table_path
 
@@ -47,3 +47,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability in a mixture of tempered shares, and whether it is drawn."""
     found = mixing.mixed(_table(spark, folder, "documents"))
     return found.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "probability", "sampled")
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and identifiers of every document, and how freely it may be reused."""
+    return licenses.scan_documents(_table(spark, folder, "documents"))
