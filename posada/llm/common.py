@@ -46,4 +46,9 @@ def unit_hash(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to ``most`` rows, the same ones each time, marked as small enough to send to every task."""
+    return F.broadcast(rows.orderBy(F.xxhash64(key), key).limit(most))
+
+
 ship(__name__)

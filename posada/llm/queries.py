@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import exact, licenses, lines, mixing, simhash
+from posada.llm import (exact, licenses, lines, mixing, pieces, quality, secret_spans, simhash, toxicity,
+                        vectors)
 from posada.session import apply_conf
 from posada.sources.tables import table_path
 
 
+#: A document counts as toxic, or as good, from this score on.
+THRESHOLD = 0.7
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_conf(spark)
     return spark.read.parquet(table_path(folder, name))
@@ -52,3 +59,55 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def license_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and identifiers of every document, and how freely it may be reused."""
     return licenses.scan_documents(_table(spark, folder, "documents"))
+
+
+def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    docs = _table(spark, folder, "documents")
+    return secret_spans.scan_documents(docs, secret_spans.train(docs))
+
+
+def in_fold(doc_id, folds: int, fold: int):
+    """Whether a document belongs to one of ``folds`` parts that its doc_id alone decides."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def _judged(found: DataFrame, held_out) -> DataFrame:
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out third."""
+    docs, held_out = _table(spark, folder, "documents"), in_fold(F.col("doc_id"), 3, 1)
+    examples = _table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(docs.filter(~held_out), examples)
+    return _judged(toxicity.score_documents(docs, model), held_out)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> dict:
+    """The voters on quality, without the labels of a held-out quarter of the documents."""
+    examples = labels.filter(~in_fold(F.col("doc_id"), 4, 2)).select("doc_id", F.col("quality").alias("label"))
+    return quality.train(docs, examples)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned without the labels of a held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    found = quality.scored(docs, quality_model(docs, _table(spark, folder, "labels")), "doc_id")
+    return _judged(found.toDF("doc_id", "score"), in_fold(F.col("doc_id"), 4, 2))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth vector."""
+    return vectors.top_products(_table(spark, folder, "embeddings"), every=50, k=5)
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every document as SentencePiece numbers; the model is by default that in ``TOKENIZER_DIR``."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), pieces.load(model_path or default_model()))
+
+
+def default_model() -> str:
+    """The SentencePiece model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
