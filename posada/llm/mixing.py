@@ -20,6 +20,8 @@ TEMPERING = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: Raking stops when every total is within this part of its target.
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
+#: Share of the tokens whose cells can be sampled at their exact rate; rarer cells are taken whole.
+CALIBRATED = 0.95
 
 
 def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
@@ -41,9 +43,8 @@ def tempered_targets(cells: DataFrame, powers: dict[str, float] = TEMPERING) ->
     targets = {}
     for name, power in powers.items():
         totals = cells.groupBy(F.col(name).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
-        whole = totals.agg(F.sum("size").alias("whole"))
-        targets[name] = stored(totals.join(F.broadcast(whole)).select("value", (F.col("size") / F.col("whole"))
-                                                                      .alias("share")), "mixing")
+        whole = totals.agg(F.sum("size")).first()[0] or 1.0
+        targets[name] = stored(totals.select("value", (F.col("size") / whole).alias("share")), "mixing")
     return targets
 
 
@@ -76,8 +77,9 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: in
 
     ``docs`` needs doc_id, text, lang and source.  Returns (doc, topic, tokens, probability,
     sampled), with the whole row in ``doc``.  The probability is the cell's raked weight per
-    token, scaled so that the highest is 1; hence no document is needed twice and expected totals
-    are in the target proportions.  Whether a document is sampled depends on the seed, doc_id and
+    token, scaled so that cells with :data:`CALIBRATED` of all tokens need no document twice.  The
+    few cells that would need more than they hold are taken whole, so a rare cell cannot shrink
+    the sample however large the corpus is; expected totals are near the target proportions.  Whether a document is sampled depends on the seed, doc_id and
     text only, so repeated rows share their fate.  Null sources and languages are values of their
     own.  ``targets`` maps source, lang and topic to tables (value, share); by default shares are
     tempered.
@@ -88,9 +90,9 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: in
     cells = stored(rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "mixing")
     raked = rake(cells, targets or tempered_targets(cells))
     rate = F.col("weight") / F.col("tokens")
-    highest = raked.agg(F.max(rate).alias("highest"))
-    rates = stored(raked.join(F.broadcast(highest)).select(
-        F.struct("source", "lang", "topic").alias("cell"), (rate / F.col("highest")).alias("probability")), "mixing")
+    full = raked.agg(F.percentile(rate, F.lit(CALIBRATED), F.col("tokens"))).first()[0] or 1.0
+    rates = stored(raked.select(F.struct("source", "lang", "topic").alias("cell"),
+                                F.least(rate / full, F.lit(1.0)).alias("probability")), "mixing")
     drawn = unit_hash(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text")) < F.col("probability")
     return rows.join(rates, F.struct("source", "lang", "topic").eqNullSafe(F.col("cell")), "left").select(
         "doc", "topic", "tokens", F.coalesce("probability", F.lit(0.0)).alias("probability"),
