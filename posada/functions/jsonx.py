@@ -9,8 +9,21 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """Variant of JSON text; null when it is not valid JSON or an object repeats a key."""
-    return F.try_parse_json(text)
+    """Variant of JSON text; null unless the text is exactly one JSON value and no object repeats a key.
+
+    The parser stops after the first value, so the text is parsed inside an array and inside an
+    object: whatever follows the value breaks one of the two or shows as a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.variant_get(listed, "$[0]", "variant").isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(named, "$.v", "variant"))
+
+
+def row_text(columns: list[str]) -> Column:
+    """A whole row as JSON text, nulls and microseconds included, to tell different rows apart."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]),
+                     {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def path(key: str) -> str:

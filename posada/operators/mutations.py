@@ -48,7 +48,7 @@ def users_register(users: DataFrame, validated: DataFrame, id_base: int | None =
     outcomes = j.select("seq", outcome.alias("outcome"),
                         F.when(F.col("_wins").isNotNull(), F.col("seq") + F.lit(id_base)).alias("user_id"))
     added = j.where(F.col("_wins").isNotNull()).select(
-        (F.col("seq") + F.lit(id_base)).alias("id"), "name", "email", F.sha2(F.col("password"), 256).alias("password_hash"),
+        (F.col("seq") + F.lit(id_base)).alias("id"), "name", "email", "password_hash",
         "role", F.col("received_at").alias("created_at"))
     return outcomes, users.select(*schemas.USERS.names).unionByName(added)
 

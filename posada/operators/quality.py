@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posada.functions import jsonx
 from posada import schemas
 from posada.operators.availability import double_booking_audit
 
@@ -59,8 +60,7 @@ def _duplicates_of(df: DataFrame, table: str, column: str) -> DataFrame:
     keyed = df.where(F.col(column).isNotNull())
     repeated = keyed.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     rows = keyed.join(repeated.select(column), column, "left_semi")
-    distinct_rows = rows.select(column, F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                                                  {"ignoreNullFields": "false"}).alias("_row")).groupBy(column).agg(
+    distinct_rows = rows.select(column, jsonx.row_text(df.columns).alias("_row")).groupBy(column).agg(
         F.countDistinct("_row").alias("distinct_rows"))
     return repeated.join(distinct_rows, column, "inner").select(
         F.lit(table).alias("table"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value"),

@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running posada jobs")
     folder = tempfile.mkdtemp(prefix="posada-ckpt-")
     sc.setCheckpointDir(folder)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posada.functions import jsonx
 from posada.sources.tables import is_committed, list_dirs
 
 MANIFEST_SCHEMA = T.StructType([
@@ -36,7 +37,7 @@ def snapshot_name(at: _dt.datetime) -> str:
 
 def row_hash(df: DataFrame):
     """64-bit hash of each whole row (its JSON with nulls kept)."""
-    return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    return F.xxhash64(jsonx.row_text(df.columns))
 
 
 def table_stats(df: DataFrame) -> DataFrame:

@@ -14,11 +14,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from posada import schemas
 from posada.sources.tables import current_version, path_exists, stream_path, write_version
 
 
+#: The stored log has the date of each row as partition column.
+STORED = T.StructType([*schemas.ACTIVITY_LOG.fields, T.StructField("event_date", T.DateType())])
+
+
 def _touched_dates(batch: DataFrame) -> list:
     return [r[0] for r in batch.select("event_date").distinct().collect()]
 
@@ -29,7 +34,7 @@ def ingest_batch(batch: DataFrame, target: str) -> DataFrame:
     rows = batch.dropDuplicates(["id"]).withColumn("event_date", F.to_date("created_at"))
     dates = _touched_dates(rows)
     if path_exists(spark, target) and dates:
-        stored = spark.read.parquet(target).where(F.col("event_date").isin(dates)).select("id")
+        stored = spark.read.schema(STORED).parquet(target).where(F.col("event_date").isin(dates)).select("id")
         rows = rows.join(stored, "id", "left_anti")
     rows.write.mode("append").partitionBy("event_date").parquet(target)
     return rows
@@ -45,7 +50,7 @@ def hourly_counts_batch(batch: DataFrame, target: str, counts_root: str) -> None
         return
     dates = sorted({r["d"] for r in pairs})
     hours = sorted({r["hour"] for r in pairs})
-    stored = spark.read.parquet(target).where(F.col("event_date").isin(dates))
+    stored = spark.read.schema(STORED).parquet(target).where(F.col("event_date").isin(dates))
     fresh = stored.where(F.date_trunc("hour", "created_at").isin(hours)).groupBy(
         F.date_trunc("hour", "created_at").alias("hour"), "action").agg(F.countDistinct("id").alias("events"))
     previous = current_version(spark, counts_root)

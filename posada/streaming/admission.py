@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from posada import schemas
 from posada.operators import admission, validation
 
+from posada.plans.common import write_and_read
 from posada.sources.tables import (batch_versions, current_version, stream_path, version_before,
                                    write_batch_version, write_version)
 
@@ -55,7 +56,9 @@ def run_admission(spark: SparkSession, source: str, bookings: DataFrame, listing
         validation.validated_requests(calls).write.mode("errorifexists").parquet(req_folder)
         validated = spark.read.parquet(req_folder)
         outcomes, new_bookings = admission.replay(state, listings, users, validated, id_base=id_base,
-                                                  with_status_changes=True)
+                                                  with_status_changes=True,
+                                                  materialize=lambda folded: write_and_read(
+                                                      folded, f"{root}/folds/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
         folder = f"{root}/decisions/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         outcomes.write.mode("errorifexists").parquet(folder)
         decided = spark.read.schema(OUTCOME_SCHEMA).parquet(folder)
