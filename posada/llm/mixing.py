@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.llm.common import stored, unit_hash
@@ -20,6 +20,8 @@ TEMPERING = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: Raking stops when every total is within this part of its target.
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
+#: Raking keeps up to so many cells in one task.
+TASK_CELLS = 100_000
 #: Share of the tokens whose cells can be sampled at their exact rate; rarer cells are taken whole.
 CALIBRATED = 0.95
 
@@ -52,24 +54,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Adds ``weight``: the share of each cell such that every column's totals meet its targets.
 
     ``cells`` holds one row of ``tokens`` per combination of the target columns.  Each sweep scales
-    the weights to one column's targets after the other.  Values without a target get the weight
-    zero.  If the targets contradict each other, the last sweep's weights are returned.
+    the weights to one column's targets after the other, as one job.  Up to :data:`TASK_CELLS`
+    cells share a task, which spares the sweeps their shuffles; more are dealt by value.  Values
+    without a target get the weight zero.  If the targets contradict each other, the last sweep's
+    weights are returned.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    names = cells.columns
+    raked = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for name, target in targets.items():
+        shares = target.select(F.col("value").alias(f"{name} value"), F.col("share").alias(f"{name} share"))
+        raked = raked.join(shares, F.col(name).eqNullSafe(F.col(f"{name} value")), "left").drop(f"{name} value")
+    raked = stored(raked, "mixing")
+    few = raked.count() <= TASK_CELLS
     for _ in range(MAX_SWEEPS):
-        off = 0.0
-        for name, target in targets.items():
-            totals = cells.groupBy(F.col(name).alias("own")).agg(F.sum("weight").alias("total"))
-            factors = totals.join(target, F.col("own").eqNullSafe(F.col("value")), "left").select(
-                "own", F.when(F.col("total") > 0, F.coalesce("share", F.lit(0.0)) / F.col("total"))
-                .otherwise(0.0).alias("factor"))
-            factors = stored(factors, "mixing")
-            off = max(off, factors.filter("factor > 0").agg(F.max(F.abs(F.col("factor") - 1))).first()[0] or 0.0)
-            cells = stored(cells.join(factors, F.col(name).eqNullSafe(F.col("own"))).withColumn(
-                "weight", F.col("weight") * F.col("factor")).drop("own", "factor"), "mixing")
-        if off < TOLERANCE:
+        raked = (raked.coalesce(1) if few else raked).withColumn("off", F.lit(0.0))
+        for name in targets:
+            total = F.sum("weight").over(Window.partitionBy(name))
+            factor = F.when(total > 0, F.coalesce(f"{name} share", F.lit(0.0)) / total).otherwise(0.0)
+            raked = raked.withColumn("factor", factor).withColumns({
+                "weight": F.col("weight") * F.col("factor"),
+                "off": F.greatest("off", F.when(F.col("factor") > 0, F.abs(F.col("factor") - 1)))}).drop("factor")
+        raked = stored(raked, "mixing")
+        if (raked.agg(F.max("off")).first()[0] or 0.0) < TOLERANCE:
             break
-    return cells
+    return raked.select(*names, "weight")
 
 
 def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 17) -> DataFrame:
