@@ -31,30 +31,38 @@ def radius_search(listings: DataFrame, lon: float, lat: float, metres: float) ->
             .where(F.col("distance_m") <= metres).orderBy("distance_m", "id"))
 
 
-def nearby_listings(listings: DataFrame, metres: float) -> DataFrame:
-    """Ordered pairs (id, other_id) of distinct listings within ``metres`` of each other.
+def _within(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
+    """Pairs of points (x, y, z) at most ``metres`` apart, with both sides' other columns and distance_m.
 
-    Points are placed in cubes of side ``metres`` in Earth-centred coordinates; each point
+    Points are placed in cubes of side ``metres`` in Earth-centred coordinates; each left point
     is matched against the 27 cubes around its own, an equi-join on the cube key, and the
     exact distance filters the candidates.
     """
-    side = float(metres)
-    pts = located(listings).select(
-        "id", "x", "y", "z",
-        F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"),
-        F.floor(F.col("z") / side).alias("cz"))
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probe = (
-        pts.select(F.col("id").alias("a_id"), F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("z").alias("az"),
-                   "cx", "cy", "cz")
-        .withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets)).withColumn("dz", F.explode(offsets))
-        .select("a_id", "ax", "ay", "az", (F.col("cx") + F.col("dx")).alias("kx"),
-                (F.col("cy") + F.col("dy")).alias("ky"), (F.col("cz") + F.col("dz")).alias("kz"))
-    )
-    build = pts.select(F.col("id").alias("b_id"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                       F.col("z").alias("bz"), F.col("cx").alias("kx"), F.col("cy").alias("ky"), F.col("cz").alias("kz"))
-    cand = probe.join(build, ["kx", "ky", "kz"], "inner").where(F.col("a_id") != F.col("b_id"))
-    dist = geo.arc_from_chord(geo.chord_length(F.col("ax"), F.col("ay"), F.col("az"), F.col("bx"), F.col("by"), F.col("bz")))
-    return cand.select(F.col("a_id").alias("id"), F.col("b_id").alias("other_id"), dist.alias("distance_m")).where(
-        F.col("distance_m") <= side)
+    side, axes = float(metres), ("x", "y", "z")
+    probe = left.withColumnsRenamed({c: f"from_{c}" for c in axes})
+    build = right
+    for c in axes:
+        cell = F.floor(F.col(f"from_{c}") / side)
+        probe = probe.withColumn(f"cube_{c}", F.explode(F.array(cell - 1, cell, cell + 1)))
+        build = build.withColumn(f"cube_{c}", F.floor(F.col(c) / side))
+    pairs = probe.join(build, [f"cube_{c}" for c in axes])
+    chord = geo.chord_length(*[F.col(f"from_{c}") for c in axes], *[F.col(c) for c in axes])
+    return pairs.withColumn("distance_m", geo.arc_from_chord(chord)).where(F.col("distance_m") <= side)
+
+
+def nearby_listings(listings: DataFrame, metres: float) -> DataFrame:
+    """Ordered pairs (id, other_id) of distinct listings within ``metres`` of each other."""
+    points = located(listings).select("id", "x", "y", "z")
+    return _within(points, points.withColumnRenamed("id", "other_id"), metres).where(
+        F.col("id") != F.col("other_id")).select("id", "other_id", "distance_m")
 
+
+def listings_near_centres(listings: DataFrame, centres: DataFrame, metres: float) -> DataFrame:
+    """Every listing, of any status, within ``metres`` of each centre (centre, lon, lat).
+
+    A listing near several centres appears once for each.  Centres without coordinates match nothing.
+    """
+    x, y, z = geo.ecef(F.col("lon"), F.col("lat"))
+    points = centres.select("centre", x.alias("x"), y.alias("y"), z.alias("z"))
+    return _within(points, located(listings).select("id", "name", "x", "y", "z"), metres).select(
+        "centre", "id", "name", "distance_m")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posada import schemas
-from posada.operators import quality, relations, reports
+from posada.operators import pricing, quality, relations, reports, sessions
 from posada.plans.common import load
 
 BOOKINGS_BY_MONTH_SQL = """
@@ -148,6 +148,41 @@ def activity_by_action_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.activity_by_action_day(activity)
 
 
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.activity_sessions(*load(spark, root, "activity_log"))
+
+
+#: Sessions straight from the event order of each user.
+ACTIVITY_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT id, user_id, action, created_at FROM activity_log WHERE user_id IS NOT NULL),
+m AS (SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 30 MINUTE, true) AS opens
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
+s AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY created_at, id) AS n FROM m)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS events,
+       count(*) FILTER (action = 'search') AS searches, count(*) FILTER (action = 'view_listing') AS views,
+       count(*) FILTER (action = 'book_request') AS requests
+FROM s GROUP BY user_id, n
+"""
+
+
+def booking_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.booking_price_audit(*load(spark, root, "bookings", "listings", "listing_changes"))
+
+
+#: The last change up to each booking, looked up booking by booking.
+BOOKING_PRICE_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT change_id, id, op, changed_at, price FROM listing_changes),
+p AS (SELECT b.id AS booking_id, b.total_price, date_diff('day', b.check_in, b.check_out) AS nights,
+             CASE WHEN c.change_id IS NULL THEN l.price WHEN c.op <> 'delete' THEN c.price END AS listed_price
+      FROM bookings b LEFT JOIN listings l ON l.id = b.property_id
+      LEFT JOIN c ON c.id = b.property_id AND c.changed_at <= b.created_at
+      QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY c.changed_at DESC NULLS LAST, c.change_id DESC) = 1)
+SELECT booking_id, listed_price, nights::int AS nights, (nights * listed_price)::decimal(20,2) AS expected_total,
+       (total_price - nights * listed_price)::decimal(20,2) AS difference
+FROM p
+"""
+
+
 def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
     (activity,) = load(spark, root, "activity_log")
     return reports.daily_active_users_approx(activity)

@@ -118,6 +118,14 @@ def response_json_export(spark: SparkSession, root: str) -> DataFrame:
     return json_export.read_export(spark, f"{out}/listings")
 
 
+def bookings_response_export(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all bookings as JSON lines in the API response shape; returns the lines read back."""
+    (bookings,) = load(spark, root, "bookings")
+    out = output_folder(spark, "bookings_response_export")
+    json_export.json_export(bookings, json_export.BOOKING_RESPONSE, out)
+    return json_export.read_bookings_export(spark, out)
+
+
 def search_request_serving(spark: SparkSession, root: str) -> DataFrame:
     api, listings, bookings = load(spark, root, "api_requests", "listings", "bookings")
     calls = requests.route_calls(requests.distinct_calls(api)).drop("v")
@@ -146,6 +154,13 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+#: Stored bookings under the keys of the API response.
+BOOKINGS_RESPONSE_EXPORT_SQL = """
+SELECT id, property_id AS propiedad_id, guest_id AS huesped_id, check_in AS fecha_checkin,
+       check_out AS fecha_checkout, total_price AS precio_total, status AS estado, created_at AS creado_en
+FROM bookings
+"""
+
 #: Listings after every change: the last change per id by (changed_at, change_id) wins.
 LISTING_CDC_UPSERT_SQL = """
 WITH c AS (SELECT DISTINCT * FROM listing_changes),

@@ -18,6 +18,17 @@ LISTING_RESPONSE = [
 #: Response keys of a user; the password hash is never exported.
 USER_RESPONSE = [("nombre", "name"), ("email", "email"), ("rol", "role"), ("id", "id"), ("creado_en", "created_at")]
 
+#: Response keys of a booking.
+BOOKING_RESPONSE = [
+    ("propiedad_id", "property_id"), ("huesped_id", "guest_id"), ("fecha_checkin", "check_in"),
+    ("fecha_checkout", "check_out"), ("precio_total", "total_price"), ("id", "id"), ("estado", "status"),
+    ("creado_en", "created_at"),
+]
+
+#: Types of a booking's response values.
+BOOKING_RESPONSE_SCHEMA = """id bigint, propiedad_id bigint, huesped_id bigint, fecha_checkin date, fecha_checkout date,
+    precio_total decimal(10,2), estado string, creado_en timestamp"""
+
 _ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
@@ -46,3 +57,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The written lines read back as (id, json)."""
     lines = spark.read.text(folder)
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
+
+
+def read_bookings_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The written bookings read back, one column per key."""
+    return spark.read.schema(BOOKING_RESPONSE_SCHEMA).option("timestampFormat", _ISO).json(folder)

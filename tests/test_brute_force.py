@@ -105,6 +105,23 @@ def test_nearby_listings_matches_all_pairs(spark, folder):
     assert all(abs(got[k] - want[k]) < 0.01 for k in got)
 
 
+@pytest.mark.parametrize("folder", small_folders())
+def test_listings_near_centres_matches_all_pairs(spark, folder):
+    """The centres are made up for the test; two of them overlap and one has no coordinates."""
+    places = {"plaza": (-68.8272, -32.8895), "station": (-68.84, -32.89), "far": (10.0, 50.0), "unplaced": (None, None)}
+    centres = spark.createDataFrame([(c, *p) for c, p in places.items()], "centre string, lon double, lat double")
+    (listings,) = load(spark, folder, "listings")
+    got = {(r.centre, r.id): r.distance_m for r in geo.listings_near_centres(listings, centres, 5000).collect()}
+    want = {}
+    for r in _rows(listings, "id", "location"):
+        p = _point(r["location"])
+        for centre, c in places.items():
+            if p is not None and c[0] is not None and vincenty(*c, *p) <= 5000:
+                want[(centre, r["id"])] = vincenty(*c, *p)
+    assert want and set(got) == set(want)
+    assert all(abs(got[k] - want[k]) <= 1e-5 * want[k] + 1e-6 for k in got)
+
+
 def _words(text):
     return set(re.findall(r"[^\W_]+", text.lower())) if text is not None else None
 

@@ -26,6 +26,8 @@ CASES = [
     (reports.revenue_by_city_month, reports.REVENUE_BY_CITY_MONTH_SQL),
     (reports.owner_portfolio_summary, reports.OWNER_PORTFOLIO_SUMMARY_SQL),
     (reports.activity_by_action_day, reports.ACTIVITY_BY_ACTION_DAY_SQL),
+    (reports.activity_sessions, reports.ACTIVITY_SESSIONS_SQL),
+    (reports.booking_price_audit, reports.BOOKING_PRICE_AUDIT_SQL),
     (reports.tag_frequency, reports.TAG_FREQUENCY_SQL),
     (reports.booking_payment_summary, reports.BOOKING_PAYMENT_SUMMARY_SQL),
     (reports.listing_rating_recompute, reports.LISTING_RATING_RECOMPUTE_SQL),
@@ -47,6 +49,7 @@ CASES = [
     (reports.listing_collections, reports.LISTING_COLLECTIONS_SQL),
     (reports.occupancy_by_listing_month, reports.OCCUPANCY_BY_LISTING_MONTH_SQL),
     (reports.duplicate_keys, reports.DUPLICATE_KEYS_SQL),
+    (tables.bookings_response_export, tables.BOOKINGS_RESPONSE_EXPORT_SQL),
     (tables.listing_cdc_upsert, tables.LISTING_CDC_UPSERT_SQL),
     (tables.listing_restore_as_of, tables.LISTING_RESTORE_AS_OF_SQL),
 ]
