@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from posada import schemas
 from posada.functions import jsonx
-from posada.operators import admission, quality, serving, validation
+from posada.operators import admission, quality, serving
 from posada.plans import common
 from posada.sources import layout, snapshots
 from posada.streaming import activity
@@ -53,7 +53,7 @@ def test_no_password_is_written(spark):
             assert secret.encode() not in data.read()
 
 
-def test_replay_keeps_large_ids_and_bursts(spark):
+def test_replay_keeps_large_ids_and_bursts(spark, tmp_path):
     large, day = 2 ** 53 + 1, dt.date(2026, 7, 10)
     bookings = spark.createDataFrame([(large, 3, 1, day, day + dt.timedelta(2), None, "confirmada", T0)], schemas.BOOKINGS)
     listings = spark.createDataFrame([(3,)], "id long")
@@ -61,7 +61,7 @@ def test_replay_keeps_large_ids_and_bursts(spark):
     book = lambda seq: _call(seq, "POST", "/reservas/", {"propiedad_id": 3, "huesped_id": 1, "fecha_checkin": "2026-07-10",
                                                          "fecha_checkout": "2026-07-12", "precio_total": 10})
     calls = [book(1), _call(2, "PATCH", f"/reservas/{large}/estado", {"estado": "cancelada"}), *map(book, range(3, 200))]
-    validated = validation.validated_requests(spark.createDataFrame(calls, schemas.API_REQUESTS))
+    validated = common.validated_calls(spark.createDataFrame(calls, schemas.API_REQUESTS), str(tmp_path / "calls"))
     outcomes, _ = admission.replay(bookings, listings, users, validated, id_base=large)
     got = {r.seq: (r.outcome, r.booking_id) for r in outcomes.collect()}
     assert got[1] == ("conflict", None) and got[2] == ("accepted", large) and got[3] == ("accepted", large + 3)

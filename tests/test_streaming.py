@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from posada.operators import admission as batch_admission
-from posada.operators import history, validation
-from posada.plans.common import load
+from posada.operators import history
+from posada.plans.common import load, validated_calls
 from posada.streaming import activity, admission, listings, payments
 
 from .conftest import rows_of, small_folders
@@ -49,7 +49,8 @@ def test_admission_stream_equals_replay(spark):
     _stage(parts, 3, source)
     admission.run_admission(spark, source, bookings, lst, users, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
     got = admission.outcomes(spark, f"{work}/out")
-    want, _ = batch_admission.replay(bookings, lst, users, validation.validated_requests(api), with_status_changes=True)
+    calls = validated_calls(api, f"{work}/calls")
+    want, _ = batch_admission.replay(bookings, lst, users, calls, with_status_changes=True)
     assert got.count() == got.select("seq").distinct().count()
     assert rows_of(got.collect(), ["seq", "endpoint", "outcome", "booking_id"]) == \
         rows_of(want.collect(), ["seq", "endpoint", "outcome", "booking_id"])
