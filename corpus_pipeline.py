@@ -38,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample in which rare sources, languages and topics weigh more than before."""
+    """A sample in which rare sources, languages and topics weigh more than before.
+
+    Each document is taken once at most, so values that need copies stay below their targets.
+    """
     return mixing.mixed(docs).filter("sampled").select("doc.*")
 
 

@@ -22,7 +22,7 @@ TOLERANCE = 1e-3
 MAX_SWEEPS = 50
 #: Raking keeps up to so many cells in one task.
 TASK_CELLS = 100_000
-#: Share of the tokens whose cells can be sampled at their exact rate; rarer cells are taken whole.
+#: Share of the tokens in cells that need no document twice; rarer cells may repeat theirs.
 CALIBRATED = 0.95
 
 
@@ -81,15 +81,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 17) -> DataFrame:
-    """Chooses documents so that the chosen tokens meet the target shares.
-
-    ``docs`` needs doc_id, text, lang and source.  Returns (doc, topic, tokens, probability,
-    sampled), with the whole row in ``doc``.  The probability is the cell's raked weight per
-    token, scaled so that cells with :data:`CALIBRATED` of all tokens need no document twice.  The
-    few cells that would need more than they hold are taken whole, so a rare cell cannot shrink
-    the sample however large the corpus is; expected totals are near the target proportions.  Whether a document is sampled depends on the seed, doc_id and
-    text only, so repeated rows share their fate.  Null sources and languages are values of their
-    own.  ``targets`` maps source, lang and topic to tables (value, share); by default shares are
+    """Chooses documents, some of them several times, so that the chosen tokens meet the target shares.
+
+    ``docs`` needs doc_id, text, lang and source.  Returns (doc, topic, tokens, rate, copies,
+    probability, sampled), with the whole row in ``doc``.  The rate is the cell's raked weight per
+    token, scaled so that cells with :data:`CALIBRATED` of all tokens need no document twice; a
+    rare cell can thus not shrink the sample.  ``copies`` is how often the document belongs in the
+    mixture: the whole part of its rate, and one more with the chance of the rest.  So the expected
+    tokens, times copies, are in the target proportions.  ``sampled`` tells whether there is any
+    copy, and ``probability`` how likely that was.  The draw depends on the seed, doc_id and text
+    only, so repeated rows share their fate.  Null sources and languages are values of their own.
+    ``targets`` maps source, lang and topic to tables (value, share); by default shares are
     tempered.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
@@ -98,10 +100,10 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: in
     cells = stored(rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "mixing")
     raked = rake(cells, targets or tempered_targets(cells))
     rate = F.col("weight") / F.col("tokens")
-    full = raked.agg(F.percentile(rate, F.lit(CALIBRATED), F.col("tokens"))).first()[0] or 1.0
-    rates = stored(raked.select(F.struct("source", "lang", "topic").alias("cell"),
-                                F.least(rate / full, F.lit(1.0)).alias("probability")), "mixing")
-    drawn = unit_hash(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text")) < F.col("probability")
-    return rows.join(rates, F.struct("source", "lang", "topic").eqNullSafe(F.col("cell")), "left").select(
-        "doc", "topic", "tokens", F.coalesce("probability", F.lit(0.0)).alias("probability"),
-        F.coalesce(drawn, F.lit(False)).alias("sampled"))
+    full = raked.filter(rate > 0).agg(F.percentile(rate, F.lit(CALIBRATED), F.col("tokens"))).first()[0] or 1.0
+    rates = stored(raked.select(F.struct("source", "lang", "topic").alias("cell"), (rate / full).alias("rate")), "mixing")
+    found = rows.join(rates, F.struct("source", "lang", "topic").eqNullSafe(F.col("cell")), "left").select(
+        "doc", "topic", "tokens", F.coalesce("rate", F.lit(0.0)).alias("rate"))
+    more = unit_hash(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text")) < F.col("rate") - F.floor("rate")
+    found = found.withColumn("copies", F.floor("rate") + more.cast("long"))
+    return found.withColumns({"probability": F.least("rate", F.lit(1.0)), "sampled": F.col("copies") > 0})

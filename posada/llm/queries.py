@@ -51,9 +51,10 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability in a mixture of tempered shares, and whether it is drawn."""
+    """How often each document belongs in a mixture of tempered shares, and its expected rate."""
     found = mixing.mixed(_table(spark, folder, "documents"))
-    return found.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "probability", "sampled")
+    return found.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "rate", "copies", "probability",
+                        "sampled")
 
 
 def license_scans(spark: SparkSession, folder: str) -> DataFrame:

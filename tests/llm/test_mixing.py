@@ -34,6 +34,19 @@ def test_a_rare_cell_does_not_shrink_the_sample(spark):
     assert abs(sampled - sum(r.probability for r in rows)) < 150
 
 
+def test_totals_of_the_sample_meet_raised_targets(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}", "en", "rare" if i % 20 == 0 else "common") for i in range(8000)],
+                                 "doc_id long, text string, lang string, source string")
+    shares = {"source": {"rare": 0.3, "common": 0.7}, "lang": {"en": 1.0}, "topic": {"general": 1.0}}
+    targets = {name: spark.createDataFrame(list(part.items()), "value string, share double") for name, part in shares.items()}
+    rows = mixing.mixed(docs, targets).collect()
+    for size in ("copies", "rate"):
+        total = sum(r[size] * r.tokens for r in rows)
+        rare = sum(r[size] * r.tokens for r in rows if r.doc.source == "rare")
+        assert rare / total == pytest.approx(0.3, rel=0.02)
+    assert sum(r.copies for r in rows) > 0.5 * len(rows)
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [None, "", (None, "x"), (1, "y"), (1, "y")]), "topic", "tokens", "cell", "weight")
     first, second = (sorted(map(str, mixing.mixed(docs).collect())) for _ in range(2))
