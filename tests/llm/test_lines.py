@@ -18,19 +18,30 @@ def one_word_apart(a, b):
     return len(a) == len(b) + 1 and any(a[:i] + a[i + 1:] == b for i in range(len(a)))
 
 
+def is_repeat(line, other):
+    words, others = line.split(" "), other.split(" ")
+    by_word = len(words) >= lines.EDIT_WORDS
+    if line == other or by_word != (len(others) >= lines.EDIT_WORDS):
+        return line == other
+    if by_word:
+        return one_word_apart(words, others)
+    return min(len(line), len(other)) >= lines.EDIT_CHARACTERS and one_word_apart(line, other)
+
+
 def brute(texts):
     seen, out = [], []
     for text in texts:
-        kept = []
+        kept, dropped = [], False
         for line in (text or "").split("\n"):
-            words = line.strip(" ").split(" ")
-            if len(words) >= lines.MIN_WORDS:
-                near = lambda other: min(len(words), len(other)) >= lines.EDIT_WORDS and one_word_apart(words, other)
-                repeat = any(words == other or near(other) for other in seen)
-                seen.append(words)
+            if line.strip(lines.BLANKS):
+                repeat = any(is_repeat(line.strip(" "), other) for other in seen)
+                seen.append(line.strip(" "))
                 if repeat:
+                    dropped = True
                     continue
             kept.append(line)
+        if dropped and not any(line.strip(lines.BLANKS) for line in kept):
+            kept = []
         out.append(None if text is None else "\n".join(kept))
     return out
 
@@ -54,7 +65,11 @@ def sample_texts():
             if edit == "drop":
                 del words[at]
             part.append(" ".join(words))
-        texts.append("\n".join(part))
+        short = list(rng.choice(["All rights reserved.", "Read on", "日本語の文章には単語の間に空白がありません。", "sixteen letters!", "a b c d e f g😀hij"]))
+        for _ in range(rng.choice([0, 1, 1, 2])):
+            at = rng.randrange(len(short))
+            short[at:at + rng.choice([0, 1])] = rng.choice(["", "x", "語", " "])
+        texts.append("\n".join([*part, "".join(short), rng.choice(["", "\t", "end"])]))
     return texts + ["one very long line " * 500, "one very long line " * 500 + "indeed"]
 
 
@@ -76,3 +91,10 @@ def test_odd_rows_keep_their_columns(spark):
     assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == [
         (0, ""), (5, "other text under one id here"), (5, line), (5, line), (6, "")]
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces_go(spark):
+    long = "この文章は空白を含まない長い一行であり、二つの文書に現れます。"
+    texts = [f"First text.\nAll rights reserved.\n\n{long}", f"Second text.\n\nAll rights reserved.\n{long}", f"All rights reserved!\n\n{long}"]
+    got = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "Second text.\n", ""]
