@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from posada.llm import quality, queries, toxicity
@@ -28,3 +30,13 @@ def test_odd_rows_are_scored(spark):
         assert len(scored) == 12 and all(0 <= r.score <= 1 for r in scored)
     assert toxicity.score_documents(none, toxicity.train(none, examples)).count() == 0
     assert quality.scored(none, quality.train(none, examples), "doc_id").count() == 0
+
+
+def test_quality_depends_on_the_words(spark):
+    """Made-up texts of two vocabularies, alike in case, punctuation and length."""
+    rng, kinds = random.Random(5), ("cheap pills casino bonus click winner prize deal", "river morning walked village bridge quiet stone winter")
+    texts = [" ".join(rng.choices(kinds[i % 2].split(), k=12)).capitalize() + "." for i in range(80)]
+    docs = documents(spark, texts)
+    examples = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    found = quality.scored(docs, quality.train(docs, examples), "doc_id").filter("c0 >= 60").collect()
+    assert len(found) == 20 and all(abs(score - i % 2) < 0.3 for i, score in found)
