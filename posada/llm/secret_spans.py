@@ -24,16 +24,22 @@ PATTERNS = {
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: The kind of spans that only the random field finds.
 TAGGED = "tagged"
-#: Documents that the random field is fitted on, at most.
-MAX_DOCUMENTS = 6000
+#: Documents that the random field is fitted on, at most; of each, the surroundings of so many known
+#: secrets and of one other place, all drawn by hash over the whole text.
+MAX_DOCUMENTS, MAX_SECRETS = 6000, 3
+#: Characters on either side of such a place.
+AROUND = 40
+#: Parts of tokens whose scores a task remembers.
+REMEMBERED = 200_000
 BEGIN, INSIDE, OUTSIDE = range(3)
 FEATURES = 4096
 STEPS, RATE, DECAY = 200, 0.2, 1e-3
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=.-]{8,}")
-_DIGIT = re.compile(r"[0-9]")
+_BREAKS = r"""\s"'`,;:=(){}\[\]<>|"""
+#: What stands before a token, and the token; the last one may be empty.
+_TOKEN = re.compile(rf"([{_BREAKS}.?]*)([^{_BREAKS}.?](?:[^{_BREAKS}]*[^{_BREAKS}.?])?|\Z)")
 _NAMED = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer", re.IGNORECASE | re.ASCII)
 _SHAPES = [(name, re.compile(pattern)) for name, pattern in (
-    ("digits", r"[0-9.-]+"), ("hex", r"[0-9a-f]+"), ("HEX", r"[0-9A-F]+"), ("small", r"[0-9a-z]+"), ("CAPITALS", r"[0-9A-Z]+"),
+    ("letters", r"[^\W\d_]+"), ("digits", r"[0-9.-]+"), ("hex", r"[0-9a-f]+"), ("HEX", r"[0-9A-F]+"), ("small", r"[0-9a-z]+"), ("CAPITALS", r"[0-9A-Z]+"),
     ("plain", r"[0-9A-Za-z]+"), ("any", r".+"))]
 
 ship(__name__)
@@ -51,45 +57,98 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], order.index(span[2])))
 
 
+def _own(token: str) -> list[str]:
+    shape = next((name for name, pattern in _SHAPES if pattern.fullmatch(token)), "any")
+    length, variety = min(len(token), 64) // 4, len(set(token)) * 8 // max(1, len(token))
+    return [f"shape {shape}", f"length {length}", f"{shape} {length}", f"variety {variety}", "any"]
+
+
+def _before(place: tuple[str, str]) -> list[str]:
+    word, gap = place
+    named, assigned = bool(_NAMED.search(word)), "=" in gap or ":" in gap
+    return [f"before {word.lower()}", f"named {named}", f"assigned {assigned}", f"named {named} assigned {assigned}", f"gap {gap[-1:]}"]
+
+
+def _after(place: tuple[str, str]) -> list[str]:
+    gap, word = place
+    return [f"after {word.lower()}", f"then {gap[:1]}"]
+
+
+def _hashed(names: list[str]) -> list[int]:
+    return [zlib.crc32(name.encode("utf-8", "surrogatepass")) % FEATURES for name in names]
+
+
+def _tokens(text: str) -> tuple[list[tuple[str, str]], list[str], list[tuple[str, str]], list[tuple[str, str]]]:
+    """(gap, token) of all tokens; the tokens; what stands before each; what stands after each."""
+    pairs = [pair for pair in _TOKEN.findall(text) if pair[1]]
+    tokens = [token for _, token in pairs]
+    return pairs, tokens, list(zip(["", *tokens], [gap for gap, _ in pairs])), [*pairs[1:], ("", "")][:len(pairs)]
+
+
+def _places(pairs: list[tuple[str, str]]) -> list[tuple[int, int]]:
+    places, at = [], 0
+    for gap, token in pairs:
+        places.append((at + len(gap), at + len(gap) + len(token)))
+        at = places[-1][1]
+    return places
+
+
 def token_runs(text: str) -> list[list[tuple[int, int, list[int]]]]:
-    """Runs of neighbouring tokens that could be secrets, as (start, end, features).
+    """All tokens of a text as one run of (start, end, features); no run without tokens.
 
-    Such a token has eight characters or more and a digit, or follows a word like "password".  All
-    other tokens are outside of secrets by definition, so runs between them are tagged on their own.
+    Features tell the form of the token, the words before and after it, and what stands between.
     """
-    tokens = []
-    for match in _TOKEN.finditer(text):
-        start, end = match.span()
-        named = None
-        if not _DIGIT.search(text, start, end):
-            named = bool(_NAMED.search(text, max(0, start - 20), start))
-            if not named:
-                continue
-        tokens.append((start, end, bool(_NAMED.search(text, max(0, start - 20), start)) if named is None else named))
-    many = min(len(tokens), 50).bit_length()
-    code = "=" in text or "{" in text
-    runs, last = [], -10
-    for start, end, named in tokens:
-        token = text[start:min(end, start + 200)]
-        shape = next(name for name, pattern in _SHAPES if pattern.fullmatch(token))
-        length, variety = min(end - start, 64) // 4, len(set(token)) * 8 // len(token)
-        names = (f"shape {shape}", f"length {length}", f"{shape} {length}", f"variety {variety}", f"named {named}",
-                 f"named {named} {shape} {length >= 3}", f"before {text[max(0, start - 1):start]}", f"after {text[end:end + 1]}",
-                 f"many {many}", f"code {code}", "any")
-        token_features = [zlib.crc32(name.encode("utf-8", "surrogatepass")) % FEATURES for name in names]
-        if start - last > 3:
-            runs.append([])
-        runs[-1].append((start, end, token_features))
-        last = end
-    return runs
+    pairs, *parts = _tokens(text)
+    run = [(start, end, _hashed(_own(token) + _before(before) + _after(after)))
+           for (start, end), token, before, after in zip(_places(pairs), *parts)]
+    return [run] if run else []
+
+
+def examples(text: str) -> list[tuple[list[list[int]], list[int]]]:
+    """(features, tags) of the surroundings of known secrets and of one other place in a text.
+
+    The known patterns find long secrets only.  So each assigned one also teaches with a shorter
+    value in its place, and no value that is too short for the patterns counts as harmless.
+    """
+    values = [(*match.span(group), kind) for kind, (pattern, group, least) in PATTERNS.items()
+              for match in (_HEX if kind == "hex" else pattern).finditer(text) if len(match[group]) >= least]
+    drawn = sorted(values, key=lambda value: zlib.crc32(f"{value}".encode()))[:MAX_SECRETS]
+    other = zlib.crc32(text.encode("utf-8", "surrogatepass")) % max(1, len(text))
+    found = []
+    for start, end, kind in [*drawn, (other, other, None)]:
+        first = max(0, start - AROUND)
+        part, spans = text[first:end + AROUND], [(a - first, b - first) for a, b, _ in values]
+        found.append((part, spans))
+        if kind == "assign":
+            value, draw = text[start:end], zlib.crc32(text[start:end].encode())
+            letters = "".join(filter(str.isalpha, value)).lower()
+            short = (letters if draw % 2 and len(letters) > 3 else value)[:4 + draw // 2 % 8]
+            found.append((text[first:start] + short + text[end:end + AROUND],
+                          [(a, b) for a, b in spans if b <= start - first] + [(start - first, start - first + len(short))]))
+    taught = []
+    for part, spans in found:
+        for run in token_runs(part):
+            tags = tags_of(run, spans)
+            named = {(start, end) for start, end in (m.span(2) for m in PATTERNS["assign"][0].finditer(part))}
+            if not any(tag == OUTSIDE and any(a < end and start < b for a, b in named) for (start, end, _), tag in zip(run, tags)):
+                taught.append(([features for *_, features in run], tags))
+    return taught
 
 
 def tags_of(run, spans) -> list[int]:
-    """Tags that the known spans give to a run: the first token of a span begins it."""
-    tags, current = [], None
+    """Tags that the spans give to a run: the first token of a secret begins it.
+
+    Spans of the kind "assign" start with the name that the secret is assigned to, which is outside.
+    """
+    tags, current, begun = [], None, False
     for start, end, _ in run:
         span = next((s for s in spans if s[0] < end and start < s[1]), None)
-        tags.append(OUTSIDE if span is None else INSIDE if span == current else BEGIN)
+        if span is None or span != current and span[2:] == ("assign",):
+            tags.append(OUTSIDE)
+            begun = False
+        else:
+            tags.append(INSIDE if span == current and begun else BEGIN)
+            begun = True
         current = span
     return tags
 
@@ -132,15 +191,9 @@ def fit(runs: list[tuple[list[list[int]], list[int]]]) -> dict:
     return {"emit": emit.tolist(), "move": move.tolist()}
 
 
-def best_tags(run, model: dict) -> list[int]:
-    """The most likely tags of a run, by Viterbi."""
-    emit, move = model["emit"], model["move"]
-    best, steps = None, []
-    for _, _, features in run:
-        local = [sum(emit[f][tag] for f in features) for tag in range(3)]
-        if best is None:
-            best = local
-            continue
+def _best_path(scores: list[list[float]], move: list[list[float]]) -> list[int]:
+    best, steps = scores[0], []
+    for local in scores[1:]:
         come = [max(range(3), key=lambda before: best[before] + move[before][tag]) for tag in range(3)]
         steps.append(come)
         best = [best[come[tag]] + move[come[tag]][tag] + local[tag] for tag in range(3)]
@@ -150,20 +203,73 @@ def best_tags(run, model: dict) -> list[int]:
     return tags[::-1]
 
 
-def all_spans(text: str, model: dict) -> list[tuple[int, int, str]]:
+def best_tags(run, model: dict) -> list[int]:
+    """The most likely tags of a run, by Viterbi."""
+    return _best_path([[sum(model["emit"][f][tag] for f in features) for tag in range(3)] for *_, features in run], model["move"])
+
+
+class _Scores(dict):
+    """Rows of tag scores for parts of tokens, computed when a part is first met."""
+
+    def __init__(self, emit: np.ndarray, names):
+        self.emit, self.names, self.rows = emit, names, np.zeros((1024, 3))
+
+    def __missing__(self, part) -> int:
+        at = len(self)
+        if at == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[at] = self.emit[_hashed(self.names(part))].sum(0)
+        self[part] = at
+        return at
+
+    def of(self, parts: list) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.clear()
+        at = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
+        return self.rows[at]
+
+
+class Tagger:
+    """Finds the spans that a fitted random field tags in whole texts."""
+
+    def __init__(self, model: dict):
+        emit = np.array(model["emit"])
+        self.move, self.scores = model["move"], [_Scores(emit, names) for names in (_own, _before, _after)]
+        self.sure = 2 * float(np.ptp(self.move))
+
+    def spans(self, text: str) -> list[list[int]]:
+        """[start, end] of each span.
+
+        A token is surely outside where that scores higher by more than two moves can make up for,
+        so the best path is only searched between such tokens.
+        """
+        pairs, *parts = _tokens(text)
+        if not pairs:
+            return []
+        local = sum(scores.of(part) for scores, part in zip(self.scores, parts))
+        unsure = np.flatnonzero(local[:, OUTSIDE] - local[:, :OUTSIDE].max(1) <= self.sure)
+        if not len(unsure):
+            return []
+        places, found = _places(pairs), []
+        for part in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
+            first, current = max(0, int(part[0]) - 1), None
+            tags = _best_path(local[first:int(part[-1]) + 2].tolist(), self.move)
+            for (start, end), tag in zip(places[first:], tags):
+                if tag == OUTSIDE:
+                    current = None
+                elif tag == INSIDE and current is not None:
+                    current[1] = end
+                else:
+                    current = [start, end]
+                    found.append(current)
+        return found
+
+
+def all_spans(text: str, model: dict | Tagger) -> list[tuple[int, int, str]]:
     """Known spans and, where they overlap none of these, spans that the random field tags."""
     known = known_spans(text)
-    covered, furthest, at = [], -1, 0
-    for run in token_runs(text):
-        current = None
-        for (start, end, _), tag in zip(run, best_tags(run, model)):
-            if tag == OUTSIDE:
-                current = None
-            elif tag == INSIDE and current is not None:
-                current[1] = end
-            else:
-                current = [start, end]
-                covered.append(current)
+    covered = (model if isinstance(model, Tagger) else Tagger(model)).spans(text)
+    furthest, at = -1, 0
     added = []
     for start, end in covered:
         while at < len(known) and known[at][0] < end:
@@ -185,9 +291,7 @@ def train(docs: DataFrame) -> dict:
         for batch in batches:
             found = []
             for text in batch.column("text"):
-                text = text.as_py() or ""
-                spans = known_spans(text)
-                found += [([f for _, _, f in run[:50]], tags_of(run[:50], spans)) for run in token_runs(text)[:50]]
+                found += examples(text.as_py() or "")
             yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.list_(pa.list_(pa.int32()))),
                                               pa.array([t for _, t in found], pa.list_(pa.int32()))], ["features", "tags"])
 
@@ -209,10 +313,11 @@ def scan_documents(docs: DataFrame, model: dict) -> DataFrame:
                            T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType())])
 
     def of_batches(batches):
+        tagger = Tagger(model)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                spans = all_spans(text.as_py() or "", model)
+                spans = all_spans(text.as_py() or "", tagger)
                 known = [span for span in spans if span[2] != TAGGED]
                 rows.append((*(sum(span[2] == kind for span in known) for kind in PATTERNS),
                              hashlib.sha256(_written(known).encode()).hexdigest(), _written(spans)))

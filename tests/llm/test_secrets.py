@@ -64,3 +64,17 @@ def test_field_learns_context():
     model = secret_spans.fit(training)
     spans = secret_spans.all_spans('credential "9A8B7C6D5E4F3A2B1C0D" but order 2024-555555 came', model)
     assert [kind for _, _, kind in spans] == [secret_spans.TAGGED]
+
+
+def test_short_and_symbolic_secrets_are_tagged():
+    training = []
+    for i in range(400):
+        value = hashlib.sha256(str(i).encode()).hexdigest()[:20].upper()
+        text = f"the river walked{' on' * (i % 5)} to a village: {i} people{'=' if i % 2 else ': '}quiet there"
+        training += secret_spans.examples(text) + secret_spans.examples(f"{text} and password{'=' if i % 3 else ': '}{value} was set by us")
+    tagger = secret_spans.Tagger(secret_spans.fit(training))
+    for secret in ("letmeinnow", "hunter2", "p@ss!w0rd#9"):
+        for sign in ("=", ": "):
+            text = f"the village password{sign}{secret} was quiet"
+            assert [text[start:end] for start, end, _ in secret_spans.all_spans(text, tagger)] == [secret]
+    assert secret_spans.all_spans("the river walked to a quiet village: 7 people", tagger) == []
