@@ -34,8 +34,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")))
     rows = rows.filter(~_is_blank(F.col("col"))).select("doc_id", "text_hash", "pos", F.btrim("col").alias("line"))
     rows = rows.withColumn("n_words", _word_count(F.col("line")))
-    first = F.xxhash64("line")
-    return rows.withColumns({"a": first, "b": F.xxhash64("line", first)})
+    return rows.withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
 
 
 def _ends(words: Column) -> list[Column]:

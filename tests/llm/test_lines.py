@@ -98,3 +98,12 @@ def test_short_lines_and_lines_without_spaces_go(spark):
     texts = [f"First text.\nAll rights reserved.\n\n{long}", f"Second text.\n\nAll rights reserved.\n{long}", f"All rights reserved!\n\n{long}"]
     got = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in got] == [texts[0], "Second text.\n", ""]
+
+
+def test_lines_with_the_same_first_hash_are_kept_apart(spark):
+    """The two texts are made up so that their 64-bit hashes are equal."""
+    rest = "x" * 24
+    texts = [f"someword{rest}andmore1{rest}", f"ZjofGznd{rest}Oaibp2eV{rest}"]
+    docs = documents(spark, texts)
+    assert docs.selectExpr("xxhash64(text)").distinct().count() == 1
+    assert sorted(r.text for r in lines.without_repeated_lines(docs).collect()) == sorted(texts)
