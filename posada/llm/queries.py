@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import (exact, licenses, lines, mixing, pieces, quality, secret_spans, simhash, toxicity,
-                        vectors)
+from posada.llm import (alignment, exact, licenses, lines, mixing, packing, phrases, pieces, quality, secret_spans,
+                        simhash, toxicity, vectors)
 from posada.session import apply_conf
 from posada.sources.tables import table_path
 
@@ -109,6 +109,27 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     return pieces.encode_documents(_table(spark, folder, "documents"), pieces.load(model_path or default_model()))
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_model() -> str:
     """The SentencePiece model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return _tokenizer_file("piece_bpe_32k.model")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of all documents in full training sequences that mix the sources evenly."""
+    pieces = packing.packed(_table(spark, folder, "documents"), tokenizer_path or _tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "source")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by a byte-level and a SentencePiece tokenizer correspond."""
+    return alignment.aligned_tokens(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"), default_model())
