@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import UNIT, Remembered, tokenizer, tokenizer_text
+from posada.llm.tokens import UNIT, Remembered, byte_values, tokenizer, tokenizer_text
 
 #: Characters of a block of documents; a block ends with a document.
 BLOCK = 16_000_000
@@ -38,13 +38,6 @@ TOGETHER = 1024
 ship(__name__)
 
 
-def byte_values() -> dict[str, int]:
-    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, then from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 def first_bytes(encoder) -> dict[int, bytes]:
     """The bytes of each token of a byte-level tokenizer."""
     values = byte_values()

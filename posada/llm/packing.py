@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import Remembered, packed_ids, tokenizer, tokenizer_text
+from posada.llm.tokens import Remembered, WordEncoder, lower_case_words, packed_ids, tokenizer_text
 
 #: Tokens of a full sequence.
 WINDOW = 2048
@@ -89,15 +89,13 @@ def _encoded(docs: DataFrame, definition: str, sources: list[str | None]) -> Dat
     queues = {source: i for i, source in enumerate(sources)}
 
     def of_batches(batches):
-        encoder = tokenizer(shared.value, special=True)
-        words = Remembered(lambda new: [packed_ids(e.ids) for e in encoder.encode_batch(new, add_special_tokens=False)])
+        words = Remembered(WordEncoder(shared.value))
         part, before, end = TaskContext.get().partitionId(), [0] * (len(queues) + 1), packed_ids([END])
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 rows = batch.slice(low, 500)
                 queue, starts, found = [], [], []
-                # The tokenizer takes any run of white space for one break between words.
-                units = [(text or "").replace("\n", " ").split(" ") for text in rows.column("text").to_pylist()]
+                units = [lower_case_words(text or "") for text in rows.column("text").to_pylist()]
                 words.learn(chain.from_iterable(units))
                 for text, source in zip(units, rows.column("source").to_pylist()):
                     found.append(b"".join(map(words.__getitem__, text)) + end)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from posada.llm.common import ship
@@ -57,4 +58,53 @@ def tokenizer(definition: str, special: bool) -> Tokenizer:
 
 def packed_ids(ids: Iterable[int]) -> bytes:
     """Token numbers as unsigned 32-bit little-endian numbers."""
-    return np.array(ids, "<u4").tobytes()
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
+def byte_values() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, then from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+#: A mark after a letter or digit begins a token, so it may as well stand apart.
+_MARK = re.compile("(?<=[a-z0-9])(?=[.,;:!?])")
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def lower_case_words(text: str) -> list[str]:
+    """A text in parts that a lower-casing tokenizer with word ends encodes one by one as it does the whole.
+
+    The parts of Latin texts are lower-cased, so that fewer are different.
+    """
+    if "<|" not in text and _is_latin(text):
+        text = text.lower()
+    return _MARK.sub(" ", text.replace("\n", " ")).split(" ")
+
+
+class WordEncoder:
+    """Encodes the parts of :func:`lower_case_words`; lower-case Latin words skip all but the merges."""
+
+    def __init__(self, definition: str) -> None:
+        self.whole = tokenizer(definition, special=True)
+        self.model = self.whole.model
+        self.table = {byte: character for character, byte in byte_values().items()}
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [word.isalpha() and word.islower() and _is_latin(word) for word in words]
+        others = iter(self.whole.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [packed_ids(self._merged(word) if p else next(others).ids) for word, p in zip(words, plain)]
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.table))]

@@ -22,7 +22,7 @@ TEXTS = [None, "", " ", "  a  b ", "a \n b\n\n  c\t d", "x▁y", "<|endoftext|>
 
 def plainly(texts, first, second):
     """Every text's result from whole texts, with all links in one list."""
-    values, linked, found, counts = alignment.byte_values(), [], [], Counter()
+    values, linked, found, counts = tokens.byte_values(), [], [], Counter()
     vocabulary = {i: bytes(values[c] for c in t) for t, i in first.get_vocab(with_added_tokens=False).items() if all(c in values for c in t)}
     pieces = alignment.second_bytes(second)
     for text in texts:
