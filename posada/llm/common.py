@@ -20,14 +20,14 @@ def ship(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Writes ``df`` into a new folder of the shared checkpoint folder and reads it back.
 
     The written copy cuts the lineage: it survives the loss of any executor, and what reads it
-    is planned from its real size.
+    is planned from its real size.  ``options`` are those of Spark's Parquet writer.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from posada.llm.common import ascii_lower, ship, stored
 
 #: Words of a block; a block ends with a piece of text.
-BLOCK = 1 << 19
+BLOCK = 1 << 21
 #: Width of a tile, and the part of its cells that must be hit for a tile to be counted in place.
 TILE, DENSE = 1024, 1 / 16
 #: Words of the longest phrase.
@@ -33,7 +33,10 @@ LONGEST = 4
 FULL_SCORE = 1_000_000
 
 _BREAK = re.compile("[.,;:!?\n-\r]+")
-_COUNTS = "block long, code long, first long, second long, n long, words binary, word_ids binary, labels binary"
+_COUNTS = ("block long, first long, second long, n long, words binary, word_ids binary, labels binary, "
+           "label_ids binary")
+#: Sorted pairs take little room as differences.
+_SMALL = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 ship(__name__)
 
@@ -64,7 +67,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 text, codes = ascii_lower(text.as_py() or ""), known[lang.as_py()]
                 # A long text is taken in parts, which end where a piece ends.
-                ends = [m.end() for m in _BREAK.finditer(text)] if len(text) > 4 * BLOCK else []
+                ends = [m.end() for m in _BREAK.finditer(text)] if len(text) > BLOCK else []
                 low = 0
                 for end in [e for i, e in enumerate(ends) if e // BLOCK != (ends[i - 1] if i else 0) // BLOCK] + [len(text)]:
                     words = _BREAK.sub(" \n ", text[low:end]).replace("\t", " ").split(" ")
@@ -114,19 +117,21 @@ def _ranks(codes: np.ndarray, known: np.ndarray, ids: np.ndarray) -> tuple[np.nd
 
 def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
     """Marks the places of a block's frequent phrases and counts the phrases that are one word longer."""
-    state = {c: np.frombuffer(block.column(c)[0].as_py() or b"", np.int64 if c == "word_ids" else np.int32).astype(np.int64)
-             for c in ("words", "word_ids", "labels")} if block.num_rows else None
-    if state is None:
+    if not block.num_rows:
         return pa.table({c: [] for c in _NAMES}, _SCHEMA)
-    words, word_ids, labels = state.values()
-    codes, ids = (known.column(c).to_numpy() for c in ("code", "id"))
+    words, labels, word_ids, label_ids = (
+        np.frombuffer(block.column(c)[0].as_py() or b"", kind).astype(np.int64)
+        for c, kind in (("words", np.int32), ("labels", np.int32), ("word_ids", np.int64), ("label_ids", np.int64)))
+    ids = known.column("id").to_numpy()
     if len(labels):
         width = max(1, len(word_ids))
+        first, second = (np.searchsorted(values, known.column(c).to_numpy())
+                         for c, values in (("first", label_ids), ("second", word_ids)))
         whole = np.full(len(words), -1)
         whole[1:] = np.where((labels[:-1] >= 0) & (labels[1:] >= 0), labels[:-1] * width + words[1:], -1)
-        labels, label_ids = _ranks(whole, codes, ids)
+        labels, label_ids = _ranks(whole, first * width + second, ids)
     else:
-        words, word_ids = _ranks(words, codes, ids)
+        words, word_ids = _ranks(words, known.column("second").to_numpy(), ids)
         labels, label_ids, width = words, word_ids, max(1, len(word_ids))
     # Where no frequent phrase stands, one gap is enough.
     used = labels >= 0
@@ -135,16 +140,17 @@ def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
     words, labels = np.where(used, words, -1)[kept], labels[kept]
     both = np.flatnonzero((labels[:-1] >= 0) & (labels[1:] >= 0))
     codes, n = pair_counts(labels[both], words[both + 1], width)
-    empty, name = [None] * len(codes), block.column("block")[0].as_py()
-    return pa.table({
-        "block": [name] * (len(codes) + 1), "code": [None, *codes.tolist()],
-        "first": [None, *label_ids[codes // width].tolist()], "second": [None, *word_ids[codes % width].tolist()],
-        "n": [None, *n.tolist()], "words": [words.astype(np.int32).tobytes(), *empty],
-        "word_ids": [word_ids.tobytes(), *empty], "labels": [labels.astype(np.int32).tobytes(), *empty]}, _SCHEMA)
+    order = np.argsort(codes, kind="stable")
+    codes, n, name = codes[order], n[order], block.column("block")[0].as_py()
+    state = {"words": words.astype(np.int32), "word_ids": word_ids, "labels": labels.astype(np.int32), "label_ids": label_ids}
+    counts = {"block": np.full(len(codes), name), "first": label_ids[codes // width], "second": word_ids[codes % width], "n": n}
+    return pa.concat_tables([
+        pa.table({f.name: [name if f.name == "block" else state[f.name].tobytes() if f.name in state else None] for f in _SCHEMA}, _SCHEMA),
+        pa.table([pa.array(counts[f.name]) if f.name in counts else pa.nulls(len(codes), f.type) for f in _SCHEMA], schema=_SCHEMA)])
 
 
-_NAMES = ["block", "code", "first", "second", "n", "words", "word_ids", "labels"]
-_SCHEMA = pa.schema([(c, pa.int64() if i < 5 else pa.binary()) for i, c in enumerate(_NAMES)])
+_NAMES = ["block", "first", "second", "n", "words", "word_ids", "labels", "label_ids"]
+_SCHEMA = pa.schema([(c, pa.int64() if i < 4 else pa.binary()) for i, c in enumerate(_NAMES)])
 
 
 def _ranked(counts: DataFrame, least: int) -> DataFrame:
@@ -159,19 +165,20 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     rows = stored(_blocks(docs), "phrases")
     words = stored(rows.filter("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrases")
     ranked = _ranked(words, least)
-    known = rows.filter("word is not null").select("block", "code", "lang", "word").join(ranked, ["lang", "word"])
+    known = rows.filter("word is not null").select("block", F.lit(0).cast("long").alias("first"), F.col("code").alias("second"), "lang", "word").join(
+        ranked, ["lang", "word"])
     blocks = rows.filter("words is not null").select(
-        "block", "words", F.lit(None).cast("binary").alias("word_ids"), F.lit(None).cast("binary").alias("labels"))
+        "block", "words", *[F.lit(None).cast("binary").alias(c) for c in ("word_ids", "labels", "label_ids")])
     single = ranked.select("id", "lang", F.col("word").alias("phrase"), "n")
     levels = [single]
     for _ in range(LONGEST - 1):
         pairs = blocks.groupBy("block").cogroup(
-            known.select(F.col("block").alias("of"), "code", "id").groupBy("of"))
-        rows = stored(pairs.applyInArrow(_longer, _COUNTS), "phrases")
+            known.select(F.col("block").alias("of"), "first", "second", "id").groupBy("of"))
+        rows = stored(pairs.applyInArrow(_longer, _COUNTS), "phrases", **_SMALL)
         counts = rows.filter("words is null")
         ranked = _ranked(counts.groupBy("first", "second").agg(F.sum("n").alias("n")), least)
-        known = counts.select("block", "code", "first", "second").join(ranked, ["first", "second"])
-        blocks = rows.filter("words is not null").select("block", "words", "word_ids", "labels")
+        known = counts.select("block", "first", "second").join(ranked, ["first", "second"])
+        blocks = rows.filter("words is not null").select("block", "words", "word_ids", "labels", "label_ids")
         start = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
         end = single.select(F.col("id").alias("second"), F.col("phrase").alias("end"))
         levels.append(stored(ranked.join(start, "first").join(end, "second").select(
