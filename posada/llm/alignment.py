@@ -13,6 +13,7 @@ get the counts back, so no task and no machine holds all pairs.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 from itertools import chain, count
 
@@ -24,16 +25,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import sentencepiece_model_pb2
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import UNIT, Remembered, byte_values, tokenizer, tokenizer_text
+from posada.llm.tokens import Remembered, byte_values, tokenizer, tokenizer_text
 
 #: Characters of a block of documents; a block ends with a document.
-BLOCK = 16_000_000
+BLOCK = 4_000_000
 #: Buckets of pairs.
 BUCKETS = 512
 #: Blocks whose requests one task answers together, and vectors that it adds up.
 TOGETHER = 1024
+#: Characters of words whose alignment a task remembers.
+REMEMBERED = 3_000_000
 
 ship(__name__)
 
@@ -52,17 +56,9 @@ def second_bytes(model) -> list[bytes]:
             for i, piece in enumerate(pieces)]
 
 
-def groups(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each side are taken at every place where tokens of both end; takes byte lengths."""
-    cuts, i, j, left, right = [], 0, 0, 0, 0
-    while i < len(first) or j < len(second):
-        if left <= right:
-            left, i = left + first[i], i + 1
-        else:
-            right, j = right + second[j], j + 1
-        if left == right:
-            cuts.append((i, j))
-    return cuts
+#: Words begin at the single space before them, or at a mark after a letter.
+_SPACES = re.compile(r"(?<! )(?= \S)")
+_SPACES_AND_MARKS = re.compile(r"(?<! )(?= \S)|(?<=[A-Za-z])(?=[.,;:!?])")
 
 
 class Aligner:
@@ -70,34 +66,53 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes) -> None:
         self.first = tokenizer(definition, special=False)
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes = first_bytes(self.first), second_bytes(self.second)
-
-    def words(self, units: list[str]) -> list[tuple]:
-        """Each unit begins with the space that the second tokenizer puts before a text by itself."""
-        firsts = self.first.encode_batch(units, add_special_tokens=False)
-        seconds = self.second.encode([unit[1:] for unit in units], num_threads=1)
-        return [self.word(unit, a.ids, b) for unit, a, b in zip(units, firsts, seconds)]
-
-    def word(self, unit: str, a: list[int], b: list[int]) -> tuple:
-        data = [self.bytes[0].get(i, b"") for i in a], [self.bytes[1][i] for i in b]
-        whole = unit.encode("utf-8", "surrogatepass")
-        if any(b"".join(side) != whole or b"" in side for side in data):
-            return False, 0, 0, 0, 0, b"", (), ()
-        links, texts, i, j = Counter(), [], 0, 0
-        cuts = groups(*([len(x) for x in side] for side in data))
-        for to_i, to_j in cuts:
+        # Texts bring their own first space, since only the first of their words has one put before it.
+        changed = sentencepiece_model_pb2.ModelProto.FromString(model)
+        changed.normalizer_spec.add_dummy_prefix = False
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=changed.SerializeToString())
+        self.bytes = first_bytes(self.first), dict(enumerate(second_bytes(self.second)))
+        self.lengths = [{i: len(data) for i, data in side.items()} for side in self.bytes]
+        joined = any(re.search(b"[A-Za-z][.,;:!?]", data) for data in self.bytes[1].values())
+        self.parts = _SPACES if joined else _SPACES_AND_MARKS
+
+    def split(self, text: str | None) -> list[str]:
+        """A text with a space before it as words that both tokenizers encode one by one as they do the whole."""
+        return [word for word in self.parts.split(f" {text}") if word] if text else []
+
+    def words(self, words: list[str]) -> list[tuple]:
+        firsts = [found.ids for found in self.first.encode_batch(words, add_special_tokens=False)]
+        seconds = self.second.encode(words, num_threads=1)
+        exact = self._same("".join(words), chain.from_iterable(firsts), chain.from_iterable(seconds))
+        return [self.word(a, b) if exact or self._same(word, a, b) else (False, 0, 0, 0, 0, b"", (), ())
+                for word, a, b in zip(words, firsts, seconds)]
+
+    def _same(self, text: str, *sides) -> bool:
+        data = text.encode("utf-8", "surrogatepass")
+        return all(b"".join([values.get(i, b"") for i in ids]) == data for values, ids in zip(self.bytes, sides))
+
+    def word(self, a: list[int], b: list[int]) -> tuple:
+        """Cuts a word wherever tokens of both sides end."""
+        lengths, others = self.lengths
+        links, texts, i, j, to_j, left, right = {}, [], 0, 0, 0, 0, 0
+        for to_i, x in enumerate(a, 1):
+            left += lengths[x]
+            while right < left:
+                right += others[b[to_j]]
+                to_j += 1
+            if left != right:
+                continue
             if to_i - i == to_j - j == 1:
-                links[a[i] << 32 | b[j]] += 1
+                pair = x << 32 | b[j]
+                links[pair] = links.get(pair, 0) + 1
+                texts.append(f"{x}|{b[j]}")
             else:
-                others = Counter(b[j:to_j])
+                times = Counter(b[j:to_j])
                 for x, n in Counter(a[i:to_i]).items():
-                    for y, m in others.items():
-                        links[x << 32 | y] += n * m
-            texts.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
+                    for y, m in times.items():
+                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+                texts.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
             i, j = to_i, to_j
-        return (True, len(a), len(b), len(cuts), links.total(), ";".join(texts).encode(), tuple(links),
-                tuple(links.values()))
+        return True, len(a), len(b), len(texts), sum(links.values()), ";".join(texts).encode(), tuple(links), tuple(links.values())
 
 
 class Block:
@@ -129,7 +144,7 @@ class Block:
         for pair in mine:
             self.seen[pair] += 1
         digest = hashlib.sha256(b";".join([word[5] for word in words])).hexdigest()
-        sums = (sum(word[k] for word in words) for k in range(1, 5))
+        sums = map(sum, list(zip(*words))[1:5])
         units = np.array([self.numbers[unit] for unit in found], np.int32).tobytes()
         self.documents.append((doc_id, *sums, digest, units, np.array(list(found.values()), np.int64).tobytes()))
 
@@ -170,12 +185,12 @@ def _aligned_blocks(docs: DataFrame, definition: str, model: bytes) -> DataFrame
 
     def of_batches(batches):
         aligner, serial, part = Aligner(*shared.value), count(), TaskContext.get().partitionId() << 32
-        known, block, schema = Remembered(aligner.words), Block(part + next(serial)), None
+        known, block, schema = Remembered(aligner.words, REMEMBERED), Block(part + next(serial)), None
         for batch in batches:
             schema = schema or pa.schema([batch.schema.field("doc_id"), *_FIELDS])
             for low in range(0, batch.num_rows, 200):
                 rows = batch.slice(low, 200)
-                units = [UNIT.findall(f" {text}") if text else [] for text in rows.column("text").to_pylist()]
+                units = [aligner.split(text) for text in rows.column("text").to_pylist()]
                 known.learn(chain.from_iterable(units))
                 for doc_id, found in zip(rows.column("doc_id").to_pylist(), units):
                     block.add(doc_id, found, known)

@@ -15,24 +15,20 @@ from posada.llm.common import ship
 #: Characters of words that a task remembers before it starts anew.
 REMEMBERED = 32_000_000
 
-#: A text falls apart into these units without any change to its tokens: each begins at the single
-#: space before a word, and holds whatever spaces follow that word beyond the next single one.
-UNIT = re.compile(r"(?s).(?:[^ ]+| (?!\S)|(?<= ) )*")
-
 ship(__name__)
 
 
 class Remembered(dict):
-    """What ``encode`` makes of each word; ``encode`` takes and returns lists."""
+    """What ``encode`` makes of each word, for words of ``most`` characters; ``encode`` takes and returns lists."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable], most: int = REMEMBERED) -> None:
         super().__init__()
-        self.encode, self.held = encode, 0
+        self.encode, self.most, self.held = encode, most, 0
 
     def learn(self, words: Iterable[str]) -> None:
         """Encodes those of ``words`` not seen before; older words may be forgotten."""
         words = set(words)
-        if self.held > REMEMBERED:
+        if self.held > self.most:
             self.clear()
             self.held = 0
         new = list(words.difference(self))
