@@ -76,7 +76,16 @@ def request_log(api_requests: DataFrame) -> DataFrame:
     return routed.select("seq", "received_at", "endpoint", "target_id", "body_ok")
 
 
+def routed_calls(api_requests: DataFrame) -> DataFrame:
+    """Every distinct call with its endpoint, without its body."""
+    return route_calls(distinct_calls(api_requests)).drop("v", "body")
+
+
 def quarantine(api_requests: DataFrame) -> DataFrame:
-    """Distinct calls whose body is not one JSON object without repeated keys."""
-    routed = route_calls(distinct_calls(api_requests))
-    return routed.where(~F.col("body_ok")).drop("v")
+    """Distinct calls whose body is not one JSON object without repeated keys.
+
+    Only bodies of endpoints that take no password are kept, since a broken body may hold one in plain text; a call
+    to an unknown path may be a mistyped registration.
+    """
+    routed = route_calls(distinct_calls(api_requests)).where(~F.col("body_ok")).drop("v")
+    return routed.withColumn("body", F.when(~F.col("endpoint").isin("register", "unknown"), F.col("body")))
