@@ -21,10 +21,12 @@ from posada import schemas
 from posada.operators import admission, validation
 
 from posada.plans.common import write_and_read
-from posada.sources.tables import (batch_versions, current_version, stream_path, version_before,
+from posada.sources.tables import (batch_versions, current_version, latest_batch_version, stream_path, version_before,
                                    write_batch_version, write_version)
 
-OUTCOME_SCHEMA = "seq bigint, endpoint string, outcome string, booking_id bigint"
+OUTCOME_SCHEMA = "seq bigint, endpoint string, outcome string, booking_id bigint, property_id bigint, blocked_until date"
+#: The first call of each day of receipt.
+DAY_SCHEMA = "day date, first_seq bigint"
 
 
 def _id_base(spark: SparkSession, root: str, bookings: DataFrame) -> int:
@@ -52,6 +54,8 @@ def run_admission(spark: SparkSession, source: str, bookings: DataFrame, listing
             high = spark.read.schema(OUTCOME_SCHEMA).parquet(*done).agg(F.max("seq")).first()[0]
             if high is not None:
                 calls = calls.where(F.col("seq") > F.lit(high))
+        days = calls.groupBy(F.to_date("received_at").alias("day")).agg(F.min("seq").alias("first_seq"))
+        write_batch_version(days, f"{root}/days", batch_id)
         req_folder = f"{root}/requests/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         validation.validated_requests(calls).write.mode("errorifexists").parquet(req_folder)
         validated = spark.read.parquet(req_folder)
@@ -73,11 +77,22 @@ def run_admission(spark: SparkSession, source: str, bookings: DataFrame, listing
     q.awaitTermination()
 
 
+def _all_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What all batches wrote: the newest committed version of each."""
+    latest = dict(batch_versions(spark, folder))
+    return spark.read.schema(schema).parquet(*latest.values()) if latest else spark.createDataFrame([], schema)
+
+
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Every decision so far: the newest committed outcome folder of each batch."""
-    latest: dict[int, str] = {}
-    for b, folder in batch_versions(spark, f"{root}/outcomes"):
-        latest[b] = folder
-    if not latest:
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(*latest.values())
+    """Every decision so far."""
+    return _all_batches(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
+
+
+def days(spark: SparkSession, root: str) -> DataFrame:
+    """The first call of each day of receipt so far."""
+    return _all_batches(spark, f"{root}/days", DAY_SCHEMA).groupBy("day").agg(F.min("first_seq").alias("first_seq"))
+
+
+def bookings(spark: SparkSession, root: str) -> DataFrame:
+    """All stays as the last batch left them."""
+    return spark.read.schema(schemas.BOOKINGS).parquet(latest_batch_version(spark, f"{root}/bookings"))

@@ -12,16 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posada import schemas
-from posada.plans.common import load, output_folder
-from posada.sources.tables import latest_batch_version, table_path
-from posada.streaming import activity, admission, listings, payments
+from posada.plans.common import load, output_folder, write_and_read
+from posada.sources.tables import latest_batch_version, table_path, write_version
+from posada.streaming import activity, admission, listings, payments, retention
 
 
 def booking_admission_stream(spark: SparkSession, root: str) -> DataFrame:
     bookings, lst, users = load(spark, root, "bookings", "listings", "users")
     out = output_folder(spark, "booking_admission_stream")
     admission.run_admission(spark, table_path(root, "api_requests"), bookings, lst, users, out, f"{out}/_checkpoint")
-    return admission.outcomes(spark, out)
+    return admission.outcomes(spark, out).select("seq", "endpoint", "outcome", "booking_id")
+
+
+def booking_stream_state_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """How long the admission stream must keep each listing's past stays; writes its state without the others."""
+    bookings, lst, users = load(spark, root, "bookings", "listings", "users")
+    out = output_folder(spark, "booking_stream_state_compaction")
+    admission.run_admission(spark, table_path(root, "api_requests"), bookings, lst, users, out, f"{out}/_checkpoint")
+    days = [tuple(row) for row in admission.days(spark, out).select("day", "first_seq").collect()]
+    keep = write_and_read(retention.keep_days(admission.outcomes(spark, out), days), f"{out}/keep_days")
+    marked = write_and_read(retention.mark_dropped(admission.bookings(spark, out), keep, days), f"{out}/marked")
+    write_version(marked.where("NOT dropped").drop("dropped"), f"{out}/compacted")
+    write_version(marked.where("dropped").select("id"), f"{out}/dropped_ids")  # status changes still find them
+    return retention.summary(lst, keep, marked)
 
 
 def payment_settlement_stream(spark: SparkSession, root: str) -> DataFrame:
