@@ -16,8 +16,8 @@ class IdentifierClash(RuntimeError):
 
 
 def _identifier(chunk: Column) -> Column:
-    first = F.xxhash64(chunk)
-    return F.struct(first.alias("a"), F.xxhash64(chunk, first).alias("b"))
+    """Two hashes with seeds of their own, so that chunks with one of them in common still differ."""
+    return F.struct(F.xxhash64(chunk).alias("a"), F.xxhash64(F.lit("second half"), chunk).alias("b"))
 
 
 def recipes(docs: DataFrame) -> DataFrame:

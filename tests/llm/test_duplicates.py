@@ -8,6 +8,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from posada.llm import exact, queries, simhash
 from posada.llm.components import connected_components
@@ -43,6 +44,13 @@ def test_chunks_cover_the_text_and_clashes_are_found(spark):
         exact.verify_identifiers(spark.createDataFrame([(1, 1, "p"), (1, 1, "q")], "a long, b long, chunk string"))
 
 
+def test_the_halves_of_an_identifier_do_not_follow_from_each_other(spark):
+    chunks = spark.createDataFrame([("one chunk",), ("another",)], "chunk string")
+    first, second = (r.id for r in chunks.select(exact._identifier(F.col("chunk")).alias("id")).collect())
+    again = chunks.select(F.xxhash64("chunk", F.xxhash64("chunk")).alias("b")).collect()
+    assert first.a != second.a and first.b != second.b and {first.b, second.b}.isdisjoint(r.b for r in again)
+
+
 @pytest.mark.parametrize("folder", small_folders())
 def test_exact_matches_sql(spark, folder):
     got = queries.exact_duplicates(spark, folder)
