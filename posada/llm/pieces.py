@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ SPACE = "▁"
 #: Takes the place of that character where a text itself has it; no piece may hold it.
 _LITERAL = "￿"
 #: Words whose pieces a task remembers before it starts anew.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 _UNIT = re.compile(r" +[^ ]*")
 
 ship(__name__)
@@ -54,7 +56,7 @@ class Encoder:
     """Encodes texts with one automaton over all pieces."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary, self.remembered = vocabulary, {}
+        self.vocabulary, self.remembered, self.data = vocabulary, {}, _bytes(vocabulary)
         self.automaton = ahocorasick.Automaton()
         for i, (piece, score) in enumerate(zip(vocabulary.pieces, vocabulary.scores)):
             if score is not None:
@@ -94,29 +96,40 @@ class Encoder:
             place -= length
         return found[::-1]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> array:
         """Piece numbers of a whole text, to which one space is put in front; none for null or empty."""
-        found = []
+        return self.encoded(text)[0]
+
+    def encoded(self, text: str | None) -> tuple[array, bool]:
+        """The same, and whether the pieces of every word are known to give that word again."""
+        found, exact, remembered = array("i"), True, self.remembered
         for unit in _UNIT.findall(f" {text}") if text else ():
-            known = self.remembered.get(unit)
+            known = remembered.get(unit)
             if known is None:
-                if len(self.remembered) >= REMEMBERED:
-                    self.remembered.clear()
-                known = self.word(unit)
+                if len(remembered) >= REMEMBERED:
+                    remembered.clear()
+                ids = self.word(unit)
+                known = array("i", ids), b"".join(map(self.data.__getitem__, ids)) == unit.encode("utf-8", "surrogatepass")
                 if len(unit) < 64:
-                    self.remembered[unit] = known
-            found += known
-        return found
+                    remembered[unit] = known
+            found += known[0]
+            exact = exact and known[1]
+        return found, exact
+
+
+def _bytes(vocabulary: Vocabulary) -> list[bytes]:
+    """What each piece stands for."""
+    data = [b"" if score is None else piece.replace(SPACE, " ").encode() for piece, score in zip(vocabulary.pieces, vocabulary.scores)]
+    for byte, i in enumerate(vocabulary.byte_ids):
+        data[i] = bytes([byte])
+    return data
 
 
 class Decoder:
     """Turns piece numbers back into text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.data = [b"" if score is None else piece.replace(SPACE, " ").encode()
-                     for piece, score in zip(vocabulary.pieces, vocabulary.scores)]
-        for byte, i in enumerate(vocabulary.byte_ids):
-            self.data[i] = bytes([byte])
+        self.data = _bytes(vocabulary)
 
     def decode(self, ids) -> str:
         """The text of the pieces without the space in front; bytes that form no character become U+FFFD."""
@@ -137,10 +150,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [t.as_py() or "" for t in part.column("text")]
-                ids = [encoder.encode(t) for t in texts]
+                found = [encoder.encoded(t) for t in texts]
+                sizes = np.array([len(ids) for ids, _ in found], np.int64)
+                ids = np.concatenate([np.frombuffer(ids, np.int32) for ids, _ in found])
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([decoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
+                    [part.column("doc_id"), pa.array(sizes), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
+                     pa.array([exact or decoder.decode(i) == t for (i, exact), t in zip(found, texts)], pa.bool_())],
                     ["doc_id", "n_tokens", "token_ids", "exact"])
 
     schema = T.StructType([
