@@ -10,6 +10,7 @@ import re
 import numpy as np
 
 from posada.llm import secret_spans
+from tests.conftest import table_folder
 from tests.llm.rows import documents, with_clashing_columns
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -78,3 +79,24 @@ def test_short_and_symbolic_secrets_are_tagged():
             text = f"the village password{sign}{secret} was quiet"
             assert [text[start:end] for start, end, _ in secret_spans.all_spans(text, tagger)] == [secret]
     assert secret_spans.all_spans("the river walked to a quiet village: 7 people", tagger) == []
+
+
+def test_planted_secrets_are_found_in_held_out_documents(spark):
+    """Secrets that no known pattern finds, and harmless values, written into documents that taught nothing."""
+    docs = spark.read.parquet(f"{table_folder('sf0.01')}/documents.parquet").select("doc_id", "text")
+    tagger = secret_spans.Tagger(secret_spans.train(docs.filter("doc_id % 4 != 0")))
+    texts = [row.text or "" for row in docs.filter("doc_id % 4 = 0").orderBy("doc_id").collect()]
+    rng, found, wrong = random.Random(5), 0, 0
+    for i in range(200):
+        text = texts[i % len(texts)]
+        at = text.find(" ", rng.randrange(len(text) + 1)) + 1
+        value = "".join(rng.choices("abcdefghkmnpqrstuvwxyz", k=6)) + rng.choice(["7", "#42", "!x9", "2031", "pony"])
+        name, sign = rng.choice(["db_pwd", "Password", "smtp_secret", "login passwd", "auth_key"]), rng.choice(["=", ": ", " = "])
+        harmless = rng.choice(["colour: green", "total = 1200", "mail ann@post.org", "the password was old", "room: 12b"])
+        planted = f"{text[:at]}{name}{sign}{value} {harmless} {text[at:]}"
+        start = at + len(name) + len(sign)
+        tagged = [span[:2] for span in secret_spans.all_spans(planted, tagger) if span[2] == secret_spans.TAGGED]
+        found += (start, start + len(value)) in tagged
+        wrong += sum(span != (start, start + len(value)) for span in tagged)
+    assert found >= 190, found
+    assert wrong <= 10, wrong
