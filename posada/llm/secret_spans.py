@@ -56,6 +56,8 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every match of the known patterns, by start and then in their order."""
     found = []
     for kind, (pattern, group, least) in PATTERNS.items():
+        if kind == "assign" and not _is_assigned(text):
+            continue
         # a run of hexadecimal digits matches as a whole, so short runs need not be visited
         for match in (_HEX if kind == "hex" else pattern).finditer(text):
             if len(match[group]) >= least:
@@ -80,13 +82,11 @@ def _of_form(shape: str, length: int, variety: int) -> list[int]:
     return _hashed(f"shape {shape}", f"length {length}", f"{shape} {length}", f"variety {variety}", "any")
 
 
-_BEFORE, _AFTER = zlib.crc32(b"before "), zlib.crc32(b"after ")
-
-
-def _as_neighbour(word: str) -> tuple[int, int]:
-    """The features that a word gives to the token after it and to the one before it."""
-    written = word.lower().encode("utf-8", "surrogatepass")
-    return zlib.crc32(written, _BEFORE) % FEATURES, zlib.crc32(written, _AFTER) % FEATURES
+def _as_neighbours(words: list[str]) -> np.ndarray:
+    """For each word the features that it gives to the token after it and to the one before it."""
+    written = "\n".join(words).lower().encode("utf-8", "surrogatepass").split(b"\n")
+    hashed = np.fromiter(map(zlib.crc32, written), np.int64, len(words))
+    return np.stack([hashed % FEATURES, hashed // FEATURES % FEATURES], 1)
 
 
 def _of_gap(gap: str) -> tuple[int, int]:
@@ -131,13 +131,13 @@ def token_runs(text: str, about: list[int] | None = None) -> list[list[tuple[int
     """
     tokens, gaps = _split(text)
     about = file_features(text) if about is None else about
+    beside = _as_neighbours(["", *tokens, ""]).tolist()
     run, at = [], 0
     for i, token in enumerate(tokens):
-        last, following = tokens[i - 1] if i else "", tokens[i + 1] if i + 1 < len(tokens) else ""
-        joint = 4 * bool(_NAMED.search(last)) + 2 * _is_assigned(gaps[i]) + token.isalpha()
+        joint = 4 * bool(i and _NAMED.search(tokens[i - 1])) + 2 * _is_assigned(gaps[i]) + token.isalpha()
         start = at + len(gaps[i])
         at = start + len(token)
-        run.append((start, at, [*_of_form(*_form(token)), _as_neighbour(last)[0], _as_neighbour(following)[1],
+        run.append((start, at, [*_of_form(*_form(token)), beside[i][0], beside[i + 2][1],
                                 _of_gap(gaps[i])[0], _of_gap(gaps[i + 1])[1], int(_JOINT[joint]), *about]))
     return [run] if run else []
 
@@ -320,19 +320,22 @@ class Tagger:
         self.emit, self.move = np.asarray(model["emit"]), model["move"]
         self.sure = 2 * float(np.ptp(self.move))
         self.words, self.gaps = _Table(self._of_words, 3, 3), _Table(self._of_gaps, 2, 2)
-        self.forms, self.form_scores = {}, []
+        self.forms, self.form_scores, self.form_letters = {}, [], []
 
-    def _of_words(self, words: list[str]) -> tuple[np.ndarray, list]:
+    def _of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         forms = []
         for form in map(_form, words):
             if form not in self.forms:
                 self.forms[form] = len(self.forms)
                 self.form_scores.append(self.emit[_of_form(*form)].sum(0))
+                self.form_letters.append(form[0] == "letters")
             forms.append(self.forms[form])
-        own = np.array(self.form_scores)[forms]
-        beside = self.emit[np.array([_as_neighbour(word) for word in words])]
-        return np.concatenate([own[:, None], beside], 1), [
-            (len(word), _NAMED.search(word) is not None, word.isalpha()) for word in words]
+        scores, facts = np.empty((len(words), 3, 3)), np.zeros((len(words), 3), np.int64)
+        scores[:, 0], scores[:, 1:] = np.array(self.form_scores)[forms], self.emit[_as_neighbours(words)]
+        facts[:, 0], facts[:, 2] = np.fromiter(map(len, words), np.int64, len(words)), np.array(self.form_letters)[forms]
+        if _NAMED.search("\n".join(words)):
+            facts[:, 1] = [_NAMED.search(word) is not None for word in words]
+        return scores, facts
 
     def _of_gaps(self, gaps: list[str]) -> tuple[np.ndarray, list]:
         return self.emit[np.array([_of_gap(gap) for gap in gaps])], [(len(gap), _is_assigned(gap)) for gap in gaps]
