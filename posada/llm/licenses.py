@@ -33,14 +33,21 @@ MORE_NOTICES = {
 }
 #: How freely a text under each licence may be reused, from 0 to 1.
 FREEDOM = {
-    "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "apache-2": 1.0, "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5,
-    "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2, "reserved": 0.0,
+    "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "isc": 1.0, "zlib": 1.0, "unlicense": 1.0, "boost": 1.0, "ncsa": 1.0, "postgresql": 1.0,
+    "upl": 1.0, "wtfpl": 1.0, "pddl": 1.0, "apache-2": 1.0, "apache-1": 0.9, "afl": 0.9, "python": 0.9, "cc-by": 0.9, "odc-by": 0.9,
+    "artistic": 0.7, "lppl": 0.7, "ms-pl": 0.7, "mpl": 0.7, "ofl": 0.7, "cddl": 0.6, "epl": 0.6, "lgpl": 0.6, "cc-by-sa": 0.5,
+    "eupl": 0.5, "odbl": 0.5, "cecill": 0.4, "gfdl": 0.4, "gpl": 0.4, "osl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2, "cc-by-nc-sa": 0.2,
+    "sspl": 0.2, "busl": 0.1, "cc-by-nd": 0.1, "cc-by-nc-nd": 0.1, "reserved": 0.0,
 }
-#: Beginnings of the identifiers used in expressions, longest first where one begins another.
+#: Identifiers whose label is not what is left of them without their version.
 IDENTIFIERS = {
-    "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by", "cc0": "cc0", "mit": "mit", "bsd": "bsd",
-    "apache-2": "apache-2", "mpl": "mpl", "lgpl": "lgpl", "agpl": "agpl", "gpl": "gpl",
+    "0bsd": "bsd", "bsd-1-clause": "bsd", "bsd-2-clause": "bsd", "bsd-2-clause-patent": "bsd", "bsd-3-clause": "bsd",
+    "bsd-3-clause-clear": "bsd", "bsd-4-clause": "bsd", "apache-2": "apache-2", "apache-2.0": "apache-2", "apache-1.0": "apache-1",
+    "apache-1.1": "apache-1", "bsl-1.0": "boost", "psf-2.0": "python",
 }
+#: What may follow a licence's name: its version, the country of that version, and whether later ones count.
+_VERSION = re.compile(r"(-v?[0-9]+(\.[0-9]+)*(-[a-z]{2,3})?)?$")
+_LATER = re.compile(r"(-only|-or-later|\+)$")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 _TAG = "spdx license identifier"
 _SEPARATORS = re.compile(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -60,6 +67,13 @@ def _automaton():
     return found
 
 
+def label_of(identifier: str) -> str | None:
+    """The label of a whole lower-case licence identifier, of whatever version; None if unknown."""
+    name = _LATER.sub("", identifier)
+    label = IDENTIFIERS.get(name) or _VERSION.sub("", name, count=1)
+    return label if label in FREEDOM and label != "reserved" else None
+
+
 def evaluate(expression: str) -> tuple[frozenset, float] | None:
     """The labels in a licence expression and how freely it lets a text be reused.
 
@@ -90,7 +104,7 @@ def evaluate(expression: str) -> tuple[frozenset, float] | None:
             operators.append(symbol)
             expects_value = True
         elif expects_value and symbol not in _BINDING and symbol not in "()":
-            label = next((label for start, label in IDENTIFIERS.items() if symbol.startswith(start)), None)
+            label = label_of(symbol)
             values.append((frozenset([label] if label else []), FREEDOM.get(label, 0.0)))
             expects_value = False
         else:

@@ -29,6 +29,14 @@ def test_expressions(expression, labels, score):
     assert licenses.evaluate(expression) == (frozenset(labels), score)
 
 
+@pytest.mark.parametrize("identifier,label", [
+    ("cc-by-nd-4.0", "cc-by-nd"), ("cc-by-nc-sa-3.0-igo", "cc-by-nc-sa"), ("cc-by-3.0-de", "cc-by"), ("cc0-1.0", "cc0"), ("mitnfa", None),
+    ("isc", "isc"), ("epl-2.0", "epl"), ("apache-1.1", "apache-1"), ("apache-2.0", "apache-2"), ("bsd-3-clause", "bsd"), ("mit-0", "mit"),
+    ("lgpl-2.1-or-later", "lgpl"), ("gpl-2.0+", "gpl"), ("agpl-3.0-only", "agpl"), ("mpl-2.0", "mpl"), ("reserved", None), ("-1.0", None)])
+def test_identifiers_count_as_a_whole(identifier, label):
+    assert licenses.label_of(identifier) == label
+
+
 def test_expressions_without_meaning():
     assert licenses.evaluate("") is None
     assert licenses.evaluate(") or and") is None
