@@ -16,14 +16,11 @@ from posada.llm.common import stored
 from posada.session import apply_conf
 from posada.sources.tables import table_path
 
-#: Documents with a lower quality score go.
-LEAST_QUALITY = 0.5
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that their nearest labelled neighbours do not vote down."""
+    """Documents that their nearest labelled neighbours vote good, by the threshold of the quality scores."""
     model = queries.quality_model(docs, spark.read.parquet(table_path(folder, "labels")))
-    kept = quality.scored(docs, model, *docs.columns).filter(F.col("score") >= LEAST_QUALITY)
+    kept = quality.scored(docs, model, *docs.columns).filter(F.col("score") >= queries.THRESHOLD)
     return kept.drop("score").toDF(*docs.columns)
 
 
@@ -62,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder of tables, each written before the next reads it."""
     apply_conf(spark)
+    pieces.load(queries.default_model())  # a missing model shows now, not after all other work
     docs = spark.read.parquet(table_path(folder, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
