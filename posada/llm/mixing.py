@@ -34,10 +34,15 @@ def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Colum
     return F.coalesce(*found, F.lit("general"))
 
 
+#: Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which are written without spaces between words.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]"
+
+
 def token_count(text: Column) -> Column:
-    """Words between spaces, a stand-in for tokens that needs no tokenizer; 1 at least."""
+    """Spaces plus one, and letters of scripts without spaces: a stand-in for tokens that needs no tokenizer."""
     text = F.coalesce(text, F.lit(""))
-    return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
+    return (2 * F.length(text) + 1 - F.length(F.replace(text, F.lit(" "), F.lit("")))
+            - F.length(F.regexp_replace(text, UNSPACED, ""))).cast("long")
 
 
 def tempered_targets(cells: DataFrame, powers: dict[str, float] = TEMPERING) -> dict[str, DataFrame]:

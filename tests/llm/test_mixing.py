@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from posada.llm import mixing
 from tests.llm.rows import documents, with_clashing_columns
@@ -52,3 +53,9 @@ def test_odd_rows(spark):
     first, second = (sorted(map(str, mixing.mixed(docs).collect())) for _ in range(2))
     assert len(first) == 5 and first == second
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_text_without_spaces_has_tokens(spark):
+    texts = [("春の川を歩いた。" * 300,), ("one two three",), ("",), (None,), ("東京 tower",)]
+    counts = spark.createDataFrame(texts, "text string").select(mixing.token_count(F.col("text"))).collect()
+    assert [count for count, in counts] == [7 * 300 + 1, 3, 1, 1, 4]
