@@ -36,7 +36,7 @@ AROUND = 40
 REMEMBERED = 200_000
 BEGIN, INSIDE, OUTSIDE = range(3)
 FEATURES = 1 << 15
-ROUNDS, BATCH, RATE, DECAY = 12, 512, 0.2, 1e-4
+ROUNDS, BATCH, RATE, DECAY = 12, 512, 0.5, 1e-4
 _BREAKS = r"""\s"'`,;:=(){}\[\]<>|"""
 #: What stands before a token, and the token; the last one may be empty.
 _TOKEN = re.compile(rf"([{_BREAKS}.?]*)([^{_BREAKS}.?](?:[^{_BREAKS}]*[^{_BREAKS}.?])?|\Z)")
