@@ -41,6 +41,21 @@ _SMALL = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable
 ship(__name__)
 
 
+def shrunk(values: np.ndarray) -> bytes:
+    """Numbers from -1 on in few bytes: the high bytes of small numbers are alike, so each place of a byte is kept apart."""
+    planes = np.ascontiguousarray((values.astype(np.int64) + 1).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def restored(data: bytes | None) -> np.ndarray:
+    """The numbers that :func:`shrunk` has packed; none for null."""
+    if data is None:
+        return np.empty(0, np.int64)
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(size) - 1
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks as numbered words (``words``, -1 between pieces), and one row (block, lang, word, code, n) per word."""
 
@@ -60,7 +75,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [blocks, pa.array([None, *langs], pa.string()), pa.array([None, *forms], pa.string()),
                  pa.array([None, *codes], pa.int64()), pa.array([None, *times[list(codes)].tolist()], pa.int64()),
-                 pa.array([words.astype(np.int32).tobytes()] + [None] * len(rows), pa.binary())],
+                 pa.array([shrunk(words)] + [None] * len(rows), pa.binary())],
                 ["block", "lang", "word", "code", "n", "words"])
 
         for batch in batches:
@@ -120,8 +135,7 @@ def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
     if not block.num_rows:
         return pa.table({c: [] for c in _NAMES}, _SCHEMA)
     words, labels, word_ids, label_ids = (
-        np.frombuffer(block.column(c)[0].as_py() or b"", kind).astype(np.int64)
-        for c, kind in (("words", np.int32), ("labels", np.int32), ("word_ids", np.int64), ("label_ids", np.int64)))
+        restored(block.column(c)[0].as_py()) for c in ("words", "labels", "word_ids", "label_ids"))
     ids = known.column("id").to_numpy()
     if len(labels):
         width = max(1, len(word_ids))
@@ -142,10 +156,10 @@ def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
     codes, n = pair_counts(labels[both], words[both + 1], width)
     order = np.argsort(codes, kind="stable")
     codes, n, name = codes[order], n[order], block.column("block")[0].as_py()
-    state = {"words": words.astype(np.int32), "word_ids": word_ids, "labels": labels.astype(np.int32), "label_ids": label_ids}
+    state = {"words": words, "word_ids": word_ids, "labels": labels, "label_ids": label_ids}
     counts = {"block": np.full(len(codes), name), "first": label_ids[codes // width], "second": word_ids[codes % width], "n": n}
     return pa.concat_tables([
-        pa.table({f.name: [name if f.name == "block" else state[f.name].tobytes() if f.name in state else None] for f in _SCHEMA}, _SCHEMA),
+        pa.table({f.name: [name if f.name == "block" else shrunk(state[f.name]) if f.name in state else None] for f in _SCHEMA}, _SCHEMA),
         pa.table([pa.array(counts[f.name]) if f.name in counts else pa.nulls(len(codes), f.type) for f in _SCHEMA], schema=_SCHEMA)])
 
 
@@ -153,18 +167,27 @@ _NAMES = ["block", "first", "second", "n", "words", "word_ids", "labels", "label
 _SCHEMA = pa.schema([(c, pa.int64() if i < 4 else pa.binary()) for i, c in enumerate(_NAMES)])
 
 
-def _ranked(counts: DataFrame, least: int) -> DataFrame:
-    """The frequent ones of ``counts`` with ids that rise as ``n`` falls."""
-    frequent = stored(counts.filter(F.col("n") >= least), "phrases")
+def _ranked(frequent: DataFrame) -> DataFrame:
+    """``frequent`` phrases with ids that rise as ``n`` falls."""
     keys = [c for c in frequent.columns if c != "n"]
     return stored(frequent.orderBy(F.desc("n"), *keys).withColumn("id", F.monotonically_increasing_id()), "phrases")
 
 
+def _frequent_pairs(counts: DataFrame, least: int) -> DataFrame:
+    """The blocks' ``counts`` of the pairs found ``least`` times in all blocks, with ``n`` as their sum.
+
+    Most pairs are rare, so all of them are shuffled once only: a pair has one row per block, and its sum is put
+    beside these rows instead of being joined to them.
+    """
+    everywhere = F.sum("n").over(Window.partitionBy("first", "second"))
+    return stored(counts.select("block", "first", "second", everywhere.alias("n")).filter(F.col("n") >= least), "phrases")
+
+
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to four words (lang, phrase, size, n) found ``least`` times, and all words (lang, n)."""
     rows = stored(_blocks(docs), "phrases")
     words = stored(rows.filter("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrases")
-    ranked = _ranked(words, least)
+    ranked = _ranked(stored(words.filter(F.col("n") >= least), "phrases"))
     known = rows.filter("word is not null").select("block", F.lit(0).cast("long").alias("first"), F.col("code").alias("second"), "lang", "word").join(
         ranked, ["lang", "word"])
     blocks = rows.filter("words is not null").select(
@@ -175,9 +198,9 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
         pairs = blocks.groupBy("block").cogroup(
             known.select(F.col("block").alias("of"), "first", "second", "id").groupBy("of"))
         rows = stored(pairs.applyInArrow(_longer, _COUNTS), "phrases", **_SMALL)
-        counts = rows.filter("words is null")
-        ranked = _ranked(counts.groupBy("first", "second").agg(F.sum("n").alias("n")), least)
-        known = counts.select("block", "first", "second").join(ranked, ["first", "second"])
+        frequent = _frequent_pairs(rows.filter("words is null"), least)
+        ranked = _ranked(frequent.select("first", "second", "n").distinct())
+        known = frequent.select("block", "first", "second").join(ranked, ["first", "second"])
         blocks = rows.filter("words is not null").select("block", "words", "word_ids", "labels", "label_ids")
         start = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
         end = single.select(F.col("id").alias("second"), F.col("phrase").alias("end"))

@@ -37,6 +37,18 @@ def test_odd_texts_and_many_small_blocks(spark, tmp_path, monkeypatch):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_blocks_take_less_than_three_bytes_a_word(spark):
+    docs = documents(spark, [" ".join(f"w{(i * i + j) % 997}" for i in range(400)) for j in range(100)]).repartition(1)
+    size = phrases._blocks(docs).selectExpr("sum(octet_length(words))").first()[0]
+    assert size < 3 * 400 * 100
+
+
+def test_shrunk_numbers_come_back():
+    for values in ([], [-1], [0, -1, 5, 1 << 20], [(7 << 33) + 1, (1 << 62)]):
+        assert phrases.restored(phrases.shrunk(np.array(values, np.int64))).tolist() == values
+    assert phrases.restored(None).tolist() == []
+
+
 def test_tiles_count_like_sorting(monkeypatch):
     monkeypatch.setattr(phrases, "TILE", 8)
     random = np.random.default_rng(1)
