@@ -68,7 +68,7 @@ def byte_values() -> dict[str, int]:
 
 
 #: A mark after a letter or digit begins a token, so it may as well stand apart.
-_MARK = re.compile("(?<=[a-z0-9])(?=[.,;:!?])")
+_MARK = re.compile("[.,;:!?](?<=[a-z0-9].)")
 
 
 def _is_latin(text: str) -> bool:
@@ -86,7 +86,7 @@ def lower_case_words(text: str) -> list[str]:
     """
     if "<|" not in text and _is_latin(text):
         text = text.lower()
-    return _MARK.sub(" ", text.replace("\n", " ")).split(" ")
+    return _MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
 
 
 class WordEncoder:

@@ -33,6 +33,10 @@ def taking_turns(totals, quantum, grain):
     return order
 
 
+def test_only_marks_after_letters_and_digits_stand_apart():
+    assert tokens.lower_case_words("Ab.c, 7!? (x). é. \n.;") == ["ab", ".c", ",", "7", "!?", "(x).", "é.", "", ".;"]
+
+
 @pytest.mark.parametrize("totals, weights", [([700, 40, 333], [700, 40, 333]), ([50, 900, 0, 1], [5, 1, 1, 2]), ([64], [1])])
 def test_places_are_those_of_a_real_round_robin(totals, weights):
     rounds = packing.Rounds(totals, weights, window=64, grain=8)
