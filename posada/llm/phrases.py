@@ -2,11 +2,13 @@
 
 Texts are cut into blocks of a bounded number of words.  Within a block, words bear numbers by their
 rank in the whole corpus, so most pairs of neighbours lie in a few tiles of the table of all pairs:
-those are counted in place, the others by sorting.  Spark adds up the blocks' counts.  The frequent
-pairs are ranked in turn and take the place of words to count phrases of three words, and these for
-phrases of four.  A phrase is counted only where the two phrases within it are frequent.
+those are counted in place, the others by sorting.  The frequent pairs are numbered in turn and take the
+place of words to count phrases of three words, and these for phrases of four.  A phrase is counted only
+where the two phrases within it are frequent.
 
-Each block is told the ranks of its own words and phrases alone, so no list of all words is sent around.
+Counts are added up in buckets, whose number grows with the corpus.  A block sends each bucket its different
+pairs in one packed row and gets back the ids of the frequent ones, so most pairs, which are rare, take about two
+bytes once, and no list of all words is sent around.
 """
 
 from __future__ import annotations
@@ -27,16 +29,14 @@ from posada.llm.common import ascii_lower, ship, stored
 BLOCK = 1 << 21
 #: Width of a tile, and the part of its cells that must be hit for a tile to be counted in place.
 TILE, DENSE = 1024, 1 / 16
+#: Words of the corpus per bucket of phrases, which one task adds up at a time.
+BUCKET = 3_000_000
 #: Words of the longest phrase.
 LONGEST = 4
 #: Score of a phrase whose parts never stand apart.
 FULL_SCORE = 1_000_000
 
 _BREAK = re.compile("[.,;:!?\n-\r]+")
-_COUNTS = ("block long, first long, second long, n long, words binary, word_ids binary, labels binary, "
-           "label_ids binary")
-#: Sorted pairs take little room as differences.
-_SMALL = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 ship(__name__)
 
@@ -130,23 +130,50 @@ def _ranks(codes: np.ndarray, known: np.ndarray, ids: np.ndarray) -> tuple[np.nd
     return np.where(known[at] == codes, rank[at], -1), np.sort(ids)
 
 
-def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
-    """Marks the places of a block's frequent phrases and counts the phrases that are one word longer."""
+def _rows(rows: int, **columns) -> pa.Table:
+    """Rows of the one schema that all steps share; columns not given are null."""
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _SCHEMA], schema=_SCHEMA)
+
+
+def _packed(blocks, buckets, starts: np.ndarray, first: np.ndarray, second: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row per run of pairs that begins at one of ``starts``; ``first`` rises within a run."""
+    runs = [slice(low, high) for low, high in zip(starts, [*starts[1:], len(first)])]
+    return _rows(len(runs), block=blocks, bucket=buckets, firsts=[shrunk(np.diff(first[run], prepend=0)) for run in runs],
+                 seconds=[shrunk(second[run]) for run in runs], values=[shrunk(values[run]) for run in runs])
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """The pairs that :func:`_packed` has put into rows, and the number of each pair's row."""
+    first, second, values = ([restored(value.as_py()) for value in rows.column(c)] for c in ("firsts", "seconds", "values"))
+    row = np.repeat(np.arange(len(first)), [len(run) for run in first])
+    none = np.empty(0, np.int64)
+    return *(np.concatenate([none, *side]) for side in (map(np.cumsum, first), second, values)), row
+
+
+def _longer(block: pa.Table, known: pa.Table, buckets: int, last: bool) -> pa.Table:
+    """Marks the places of a block's frequent phrases and counts the phrases that are one word longer, by bucket.
+
+    The ids of a phrase's two parts add up to its bucket, so the second part is told by its quotient alone.
+    """
     if not block.num_rows:
-        return pa.table({c: [] for c in _NAMES}, _SCHEMA)
+        return _rows(0)
     words, labels, word_ids, label_ids = (
         restored(block.column(c)[0].as_py()) for c in ("words", "labels", "word_ids", "label_ids"))
-    ids = known.column("id").to_numpy()
-    if len(labels):
-        width = max(1, len(word_ids))
-        first, second = (np.searchsorted(values, known.column(c).to_numpy())
-                         for c, values in (("first", label_ids), ("second", word_ids)))
+    first, second, ids, row = _unpacked(known)
+    bucket = known.column("bucket").to_numpy()[row]
+    ids = ids * buckets + bucket
+    if len(word_ids):
+        if not len(labels):
+            labels, label_ids = words, word_ids
+        width = len(word_ids)
+        second = np.searchsorted(word_ids, second * buckets + (bucket - first) % buckets)
         whole = np.full(len(words), -1)
         whole[1:] = np.where((labels[:-1] >= 0) & (labels[1:] >= 0), labels[:-1] * width + words[1:], -1)
-        labels, label_ids = _ranks(whole, first * width + second, ids)
+        labels, label_ids = _ranks(whole, np.searchsorted(label_ids, first) * width + second, ids)
+        state = {"labels": labels, "label_ids": label_ids}
     else:
-        words, word_ids = _ranks(words, known.column("second").to_numpy(), ids)
-        labels, label_ids, width = words, word_ids, max(1, len(word_ids))
+        words, word_ids = _ranks(words, first, ids)
+        labels, label_ids, width, state = words, word_ids, max(1, len(word_ids)), {}
     # Where no frequent phrase stands, one gap is enough.
     used = labels >= 0
     used[:-1] |= labels[1:] >= 0
@@ -156,60 +183,94 @@ def _longer(block: pa.Table, known: pa.Table) -> pa.Table:
     codes, n = pair_counts(labels[both], words[both + 1], width)
     order = np.argsort(codes, kind="stable")
     codes, n, name = codes[order], n[order], block.column("block")[0].as_py()
-    state = {"words": words, "word_ids": word_ids, "labels": labels, "label_ids": label_ids}
-    counts = {"block": np.full(len(codes), name), "first": label_ids[codes // width], "second": word_ids[codes % width], "n": n}
+    first, second = label_ids[codes // width], word_ids[codes % width]
+    bucket = (first + second) % buckets
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    counts = _packed([name] * len(found), found, starts, first[order], second[order] // buckets, n[order])
+    if last:
+        return counts
+    state = {"words": words, "word_ids": word_ids} | ({"labels": labels, "label_ids": label_ids} if state else {})
+    return pa.concat_tables([_rows(1, block=[name], **{c: [shrunk(values)] for c, values in state.items()}), counts])
+
+
+_COUNTS = ("block long, bucket long, firsts binary, seconds binary, values binary, words binary, word_ids binary, labels binary, "
+           "label_ids binary, id long, first long, second long, n long, lang string, word string")
+_ARROW = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+_SCHEMA = pa.schema([(name, _ARROW[kind]) for name, kind in (field.split() for field in _COUNTS.split(", "))])
+
+
+def _numbered(which: np.ndarray, n: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's phrase by its rank among the bucket's frequent ones, or -1; these phrases, and how often they are found."""
+    total = np.bincount(which, n).astype(np.int64)
+    often = np.argsort(-total, kind="stable")[:np.count_nonzero(total >= least)]
+    rank = np.full(len(total), -1)
+    rank[often] = np.arange(len(often))
+    return rank[which], often, total[often]
+
+
+def _frequent_words(rows: pa.Table, least: int, buckets: int) -> pa.Table:
+    """The frequent words of a bucket with their ids, and for each block its numbers of these words."""
+    lang, word = (rows.column(c).combine_chunks().dictionary_encode() for c in ("lang", "word"))
+    codes = word.indices.to_numpy().astype(np.int64) * len(lang.dictionary) + lang.indices.to_numpy()
+    _, example, which = np.unique(codes, return_index=True, return_inverse=True)
+    rank, often, n = _numbered(which, rows.column("n").to_numpy(), least)
+    block, code, bucket = rows.column("block").to_numpy(), rows.column("code").to_numpy(), rows.column("bucket")[0].as_py()
+    kept = np.flatnonzero(rank >= 0)
+    kept = kept[np.lexsort((code[kept], block[kept]))]
+    blocks, starts = np.unique(block[kept], return_index=True)
+    forms = rows.select(["lang", "word"]).take(pa.array(example[often]))
     return pa.concat_tables([
-        pa.table({f.name: [name if f.name == "block" else shrunk(state[f.name]) if f.name in state else None] for f in _SCHEMA}, _SCHEMA),
-        pa.table([pa.array(counts[f.name]) if f.name in counts else pa.nulls(len(codes), f.type) for f in _SCHEMA], schema=_SCHEMA)])
-
-
-_NAMES = ["block", "first", "second", "n", "words", "word_ids", "labels", "label_ids"]
-_SCHEMA = pa.schema([(c, pa.int64() if i < 4 else pa.binary()) for i, c in enumerate(_NAMES)])
-
-
-def _ranked(frequent: DataFrame) -> DataFrame:
-    """``frequent`` phrases with ids that rise as ``n`` falls."""
-    keys = [c for c in frequent.columns if c != "n"]
-    return stored(frequent.orderBy(F.desc("n"), *keys).withColumn("id", F.monotonically_increasing_id()), "phrases")
-
-
-def _frequent_pairs(counts: DataFrame, least: int) -> DataFrame:
-    """The blocks' ``counts`` of the pairs found ``least`` times in all blocks, with ``n`` as their sum.
-
-    Most pairs are rare, so all of them are shuffled once only: a pair has one row per block, and its sum is put
-    beside these rows instead of being joined to them.
-    """
-    everywhere = F.sum("n").over(Window.partitionBy("first", "second"))
-    return stored(counts.select("block", "first", "second", everywhere.alias("n")).filter(F.col("n") >= least), "phrases")
+        _packed(blocks, [bucket] * len(blocks), starts, code[kept], np.zeros(len(kept), np.int64), rank[kept]),
+        _rows(len(often), id=np.arange(len(often)) * buckets + bucket, n=n,
+              lang=forms.column("lang").combine_chunks(), word=forms.column("word").combine_chunks())])
+
+
+def _frequent_pairs(rows: pa.Table, least: int, buckets: int, last: bool) -> pa.Table:
+    """The frequent pairs of a bucket with their ids, and for each block those that it holds."""
+    first, second, n, row = _unpacked(rows)
+    width, bucket = int(second.max()) + 1, rows.column("bucket")[0].as_py()
+    codes, which = np.unique(first * width + second, return_inverse=True)
+    rank, often, n = _numbered(which, n, least)
+    firsts, seconds = codes[often] // width, codes[often] % width
+    found = _rows(len(often), id=np.arange(len(often)) * buckets + bucket, n=n, first=firsts,
+                  second=seconds * buckets + (bucket - firsts) % buckets)
+    if last:
+        return found
+    kept = np.flatnonzero(rank >= 0)
+    holders, starts = np.unique(row[kept], return_index=True)
+    return pa.concat_tables([found, _packed(
+        rows.column("block").to_numpy()[holders], [bucket] * len(holders), starts, first[kept], second[kept], rank[kept])])
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to four words (lang, phrase, size, n) found ``least`` times, and all words (lang, n)."""
     rows = stored(_blocks(docs), "phrases")
-    words = stored(rows.filter("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrases")
-    ranked = _ranked(stored(words.filter(F.col("n") >= least), "phrases"))
-    known = rows.filter("word is not null").select("block", F.lit(0).cast("long").alias("first"), F.col("code").alias("second"), "lang", "word").join(
-        ranked, ["lang", "word"])
+    words = rows.filter("word is not null")
+    totals = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "phrases")
+    buckets = (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET + 1
+    found = stored(words.select("block", "lang", "word", "code", "n", F.pmod(F.xxhash64("lang", "word"), F.lit(buckets)).alias("bucket"))
+                   .groupBy("bucket").applyInArrow(lambda rows: _frequent_words(rows, least, buckets), _COUNTS), "phrases")
     blocks = rows.filter("words is not null").select(
         "block", "words", *[F.lit(None).cast("binary").alias(c) for c in ("word_ids", "labels", "label_ids")])
-    single = ranked.select("id", "lang", F.col("word").alias("phrase"), "n")
+    single = found.filter("id is not null").select("id", "lang", F.col("word").alias("phrase"), "n")
     levels = [single]
-    for _ in range(LONGEST - 1):
-        pairs = blocks.groupBy("block").cogroup(
-            known.select(F.col("block").alias("of"), "first", "second", "id").groupBy("of"))
-        rows = stored(pairs.applyInArrow(_longer, _COUNTS), "phrases", **_SMALL)
-        frequent = _frequent_pairs(rows.filter("words is null"), least)
-        ranked = _ranked(frequent.select("first", "second", "n").distinct())
-        known = frequent.select("block", "first", "second").join(ranked, ["first", "second"])
+    for size in range(2, LONGEST + 1):
+        last = size == LONGEST
+        known = found.filter("id is null").select(F.col("block").alias("of"), "bucket", "firsts", "seconds", "values")
+        rows = stored(blocks.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+            lambda block, known: _longer(block, known, buckets, last), _COUNTS), "phrases")
+        found = stored(rows.filter("words is null").select("block", "bucket", "firsts", "seconds", "values").groupBy("bucket").applyInArrow(
+            lambda rows: _frequent_pairs(rows, least, buckets, last), _COUNTS), "phrases")
         blocks = rows.filter("words is not null").select("block", "words", "word_ids", "labels", "label_ids")
         start = levels[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
         end = single.select(F.col("id").alias("second"), F.col("phrase").alias("end"))
-        levels.append(stored(ranked.join(start, "first").join(end, "second").select(
+        levels.append(stored(found.filter("id is not null").select("id", "first", "second", "n").join(start, "first").join(end, "second").select(
             "id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n"), "phrases"))
     phrases = levels[0].withColumn("size", F.lit(1))
     for size, level in enumerate(levels[1:], 2):
         phrases = phrases.unionByName(level.withColumn("size", F.lit(size)))
-    return phrases.drop("id"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    return phrases.drop("id"), totals
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside: int = 80) -> DataFrame:

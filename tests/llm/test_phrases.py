@@ -24,6 +24,7 @@ def test_collocations_equal_the_sql(spark, folder):
 
 def test_odd_texts_and_many_small_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK", 50)
+    monkeypatch.setattr(phrases, "BUCKET", 700)
     monkeypatch.setattr(phrases, "TILE", 4)
     texts = [None, "", " \t ", "one", "New York City. " * 40, "a a a a a a " * 30, "the new York city\nhall, the hall " * 35,
              "ÄB äb\tx  y " * 33, "no end " * 500, "x y" * 40, "same row " * 31, "same row " * 31]
@@ -57,3 +58,17 @@ def test_tiles_count_like_sorting(monkeypatch):
     want = np.unique(first * 71 + second, return_counts=True)
     order = np.argsort(codes)
     assert (codes[order] == want[0]).all() and (n[order] == want[1]).all()
+
+
+def test_rare_pairs_get_no_rows_of_their_own(spark, monkeypatch):
+    rows, stored = [], phrases.stored
+
+    def counted(df, *names, **options):
+        found = stored(df, *names, **options)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(phrases, "stored", counted)
+    words = np.random.default_rng(3).integers(0, 90, (20, 1000))
+    phrases.collocations(documents(spark, [" ".join(f"w{i}" for i in text) for text in words]).repartition(1))
+    assert max(rows) < 500  # of some 7,500 different pairs
