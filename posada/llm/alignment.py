@@ -13,6 +13,7 @@ get the counts back, so no task and no machine holds all pairs.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections import Counter
 from itertools import chain, count
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import Remembered, byte_values, tokenizer, tokenizer_text
+from posada.llm.tokens import Remembered, byte_values, is_latin, tokenizer, tokenizer_text
 
 #: Characters of a block of documents; a block ends with a document.
 BLOCK = 4_000_000
@@ -56,6 +57,14 @@ def second_bytes(model) -> list[bytes]:
             for i, piece in enumerate(pieces)]
 
 
+def keeps_words(definition: str) -> bool:
+    """Whether a byte-level tokenizer takes a space and the letters after it as they are and by merges alone."""
+    parts = json.loads(definition)
+    cut = parts["pre_tokenizer"] or {}
+    return (parts["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
+            and not cut.get("add_prefix_space") and all(token["special"] for token in parts["added_tokens"]))
+
+
 #: Words begin at the single space before them, or at a mark after a letter.
 _SPACES = re.compile(r"(?<! )(?= \S)")
 _SPACES_AND_MARKS = re.compile(r"(?<! )(?= \S)|(?<=[A-Za-z])(?=[.,;:!?])")
@@ -66,6 +75,8 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes) -> None:
         self.first = tokenizer(definition, special=False)
+        self.merges, self.table = self.first.model, {byte: character for character, byte in byte_values().items()}
+        self.plain = keeps_words(definition)
         # Texts bring their own first space, since only the first of their words has one put before it.
         changed = sentencepiece_model_pb2.ModelProto.FromString(model)
         changed.normalizer_spec.add_dummy_prefix = False
@@ -80,18 +91,25 @@ class Aligner:
         return [word for word in self.parts.split(f" {text}") if word] if text else []
 
     def words(self, words: list[str]) -> list[tuple]:
-        firsts = [found.ids for found in self.first.encode_batch(words, add_special_tokens=False)]
+        plain = [self.plain and word[0] == " " and word[1:].isalpha() and is_latin(word) for word in words]
+        others = iter(self.first.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        firsts = [self._merged(word) if p else next(others).ids for word, p in zip(words, plain)]
         seconds = self.second.encode(words, num_threads=1)
         exact = self._same("".join(words), chain.from_iterable(firsts), chain.from_iterable(seconds))
         return [self.word(a, b) if exact or self._same(word, a, b) else (False, 0, 0, 0, 0, b"", (), ())
                 for word, a, b in zip(words, firsts, seconds)]
 
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.merges.tokenize(word.encode().decode("latin-1").translate(self.table))]
+
     def _same(self, text: str, *sides) -> bool:
         data = text.encode("utf-8", "surrogatepass")
         return all(b"".join([values.get(i, b"") for i in ids]) == data for values, ids in zip(self.bytes, sides))
 
     def word(self, a: list[int], b: list[int]) -> tuple:
         """Cuts a word wherever tokens of both sides end."""
+        if len(a) == len(b) == 1:
+            return True, 1, 1, 1, 1, b"%d|%d" % (a[0], b[0]), (a[0] << 32 | b[0],), (1,)
         lengths, others = self.lengths
         links, texts, i, j, to_j, left, right = {}, [], 0, 0, 0, 0, 0
         for to_i, x in enumerate(a, 1):
@@ -120,57 +138,63 @@ class Block:
 
     def __init__(self, name: int) -> None:
         self.name, self.size, self.documents = name, 0, []
-        self.numbers, self.words, self.pairs = {}, [], {}
-        self.seen = []
+        self.numbers, self.texts, self.words = {}, {}, []
 
     def add(self, doc_id, units: list[str], known: dict) -> None:
-        """Adds a document; its pairs are counted once."""
+        """Adds a document as its different words and how often it has each."""
         found = Counter(units)
-        words = [known[unit] for unit in units]
-        if not words or not all(known[unit][0] for unit in found):
-            self.documents.append((doc_id, 0, 0, 0, 0, "", b"", b""))
+        new = [unit for unit in found if unit not in self.numbers]
+        if not units or not all(known[unit][0] for unit in new):
+            self.documents.append((doc_id, "", b"", b""))
             return
-        mine = set()
-        for unit in found:
-            if unit not in self.numbers:
-                self.numbers[unit] = len(self.words)
-                links, times = known[unit][6:]
-                for pair in links:
-                    if pair not in self.pairs:
-                        self.pairs[pair] = len(self.seen)
-                        self.seen.append(0)
-                self.words.append(([self.pairs[pair] for pair in links], times))
-            mine.update(self.words[self.numbers[unit]][0])
-        for pair in mine:
-            self.seen[pair] += 1
-        digest = hashlib.sha256(b";".join([word[5] for word in words])).hexdigest()
-        sums = map(sum, list(zip(*words))[1:5])
-        units = np.array([self.numbers[unit] for unit in found], np.int32).tobytes()
-        self.documents.append((doc_id, *sums, digest, units, np.array(list(found.values()), np.int64).tobytes()))
+        for unit in new:
+            self.numbers[unit] = len(self.words)
+            self.words.append(known[unit])
+            self.texts[unit] = known[unit][5]
+        digest = hashlib.sha256(b";".join(map(self.texts.__getitem__, units))).hexdigest()
+        numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int32, len(found))
+        self.documents.append((doc_id, digest, numbers.tobytes(), np.fromiter(found.values(), np.int64, len(found)).tobytes()))
 
     def rows(self, schema: pa.Schema):
         """The documents, the words' links, and the pairs to be counted by bucket."""
-        for low in range(0, len(self.documents), 500):
-            columns = list(zip(*self.documents[low:low + 500]))
-            yield _batch(schema, len(columns[0]), block=[self.name] * len(columns[0]), **dict(zip(_DOCUMENT, columns)))
-        # Pairs are numbered anew by bucket and code, the order in which their counts come back.
-        codes = np.array(list(self.pairs), np.int64)
+        sizes = np.array([len(word[6]) for word in self.words], np.int64)
+        links, times = (np.fromiter(chain.from_iterable(word[i] for word in self.words), np.int64, sizes.sum()) for i in (6, 7))
+        codes, links = np.unique(links, return_inverse=True)
+        # Pairs are numbered by bucket and code, the order in which their counts come back.
         bucket = (codes >> 32) % BUCKETS
-        order = np.lexsort((codes, bucket))
+        order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        sizes = np.array([len(links) for links, _ in self.words], np.int64)
-        links = place[np.array([link for links, _ in self.words for link in links], np.int64)]
-        times = np.array([n for _, times in self.words for n in times], np.int64)
+        links, codes, bucket = place[links], codes[order], bucket[order]
+
+        units = np.frombuffer(b"".join(document[2] for document in self.documents), np.int32)
+        repeats = np.frombuffer(b"".join(document[3] for document in self.documents), np.int64)
+        owner = np.repeat(np.arange(len(self.documents)), [len(document[2]) // 4 for document in self.documents])
+        sums = [_sums(owner, repeats * np.array([word[i] for word in self.words], np.int64)[units], len(self.documents))
+                for i in range(1, 5)]
+        for low in range(0, len(self.documents), 500):
+            columns = list(zip(*self.documents[low:low + 500])) + [values[low:low + 500] for values in sums]
+            yield _batch(schema, len(columns[0]), block=[self.name] * len(columns[0]), **dict(zip(_DOCUMENT, columns)))
         yield _batch(schema, 1, block=[self.name], sizes=[sizes.tobytes()], links=[links.tobytes()], times=[times.tobytes()])
-        found, starts = np.unique(bucket[order], return_index=True)
-        codes, seen = codes[order], np.array(self.seen, np.int64)[order]
+        # A document counts once for each of its pairs, whichever of its words have it.
+        many = sizes[units]
+        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        held = links[np.repeat((np.cumsum(sizes) - sizes)[units], many) + within]
+        seen = np.bincount(np.unique(np.repeat(owner, many) * len(codes) + held) % max(1, len(codes)), minlength=len(codes))
+        found, starts = np.unique(bucket, return_index=True)
         parts = list(zip(starts, [*starts[1:], len(order)]))
         yield _batch(schema, len(found), block=[self.name] * len(found), bucket=found.tolist(),
                      codes=[codes[a:b].tobytes() for a, b in parts], seen=[seen[a:b].tobytes() for a, b in parts])
 
 
-_DOCUMENT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "units", "repeats"]
+def _sums(owner: np.ndarray, values: np.ndarray, owners: int) -> np.ndarray:
+    """The sum of each owner's values, which lie together."""
+    upto = np.append(0, np.cumsum(values))
+    ends = np.cumsum(np.bincount(owner, minlength=owners))
+    return np.diff(upto[ends], prepend=0)
+
+
+_DOCUMENT = ["doc_id", "groups_sha256", "units", "repeats", "n_a", "n_b", "n_groups", "n_links"]
 _BLOCK = ("block long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, units binary, repeats binary, "
           "sizes binary, links binary, times binary, bucket int, codes binary, seen binary")
 

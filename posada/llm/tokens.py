@@ -71,7 +71,8 @@ def byte_values() -> dict[str, int]:
 _MARK = re.compile("[.,;:!?](?<=[a-z0-9].)")
 
 
-def _is_latin(text: str) -> bool:
+def is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100."""
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -84,7 +85,7 @@ def lower_case_words(text: str) -> list[str]:
 
     The parts of Latin texts are lower-cased, so that fewer are different.
     """
-    if "<|" not in text and _is_latin(text):
+    if "<|" not in text and is_latin(text):
         text = text.lower()
     return _MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
 
@@ -98,7 +99,7 @@ class WordEncoder:
         self.table = {byte: character for character, byte in byte_values().items()}
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        plain = [word.isalpha() and word.islower() and _is_latin(word) for word in words]
+        plain = [word.isalpha() and word.islower() and is_latin(word) for word in words]
         others = iter(self.whole.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
         return [packed_ids(self._merged(word) if p else next(others).ids) for word, p in zip(words, plain)]
 

@@ -74,3 +74,23 @@ def test_perfect_hash_is_minimal_and_knows_foreign_keys():
     assert sorted(hashed.places(keys)) == list(range(len(keys)))
     with pytest.raises(KeyError):
         hashed.places(np.array([2**50]))
+
+
+def test_plain_words_are_encoded_by_merges_alone():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        aligner = alignment.Aligner(tokens.tokenizer_text(os.path.join(folder, "byte_bpe_50k.json")), file.read())
+    plain, others = [" word", " Unbelievable", " Größe", " a", " étéª"], [" it's", " x1", ".", " 日本", "  b", " ", " a\n"]
+    whole, asked = aligner.first, []
+
+    class Recorded:
+        def encode_batch(self, words, **options):
+            asked.extend(words)
+            return whole.encode_batch(words, **options)
+
+    aligner.first = Recorded()
+    found = aligner.words(plain + others)
+    assert asked == others
+    for word, text in zip(plain + others, (row[5].decode() for row in found)):
+        ids = [int(i) for group in text.split(";") for i in group.split("|")[0].split(",")]
+        assert ids == whole.encode(word, add_special_tokens=False).ids
