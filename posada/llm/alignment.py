@@ -15,8 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter
-from itertools import chain, count
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import Remembered, byte_values, is_latin, tokenizer, tokenizer_text
+from posada.llm.tokens import Numbered, byte_values, is_latin, merged_ids, tokenizer, tokenizer_text
 
 #: Characters of a block of documents; a block ends with a document.
 BLOCK = 4_000_000
@@ -65,100 +64,162 @@ def keeps_words(definition: str) -> bool:
             and not cut.get("add_prefix_space") and all(token["special"] for token in parts["added_tokens"]))
 
 
+#: Stands for a space in byte-level vocabularies.
+_SPACE = next(character for character, byte in byte_values().items() if byte == ord(" "))
 #: Words begin at the single space before them, or at a mark after a letter.
 _SPACES = re.compile(r"(?<! )(?= \S)")
 _SPACES_AND_MARKS = re.compile(r"(?<! )(?= \S)|(?<=[A-Za-z])(?=[.,;:!?])")
+#: Such a mark, and what texts must not have for every space in them to begin a word.
+_MARK = re.compile(r"[.,;:!?](?<=[A-Za-z].)")
+_UNEVEN = re.compile(r" (?!\S)|\0")
 
 
 class Aligner:
-    """Aligns words; a word is (exact, tokens by both, groups, links, their text, its pairs and their numbers)."""
+    """Aligns words; a word is (exact, tokens by both, groups, links, their text, the pairs it links and how often).
+
+    Pairs and how often are arrays of 64-bit numbers as bytes.  A word that either tokenizer cannot give back has no tokens.
+    """
 
     def __init__(self, definition: str, model: bytes) -> None:
         self.first = tokenizer(definition, special=False)
-        self.merges, self.table = self.first.model, {byte: character for character, byte in byte_values().items()}
-        self.plain = keeps_words(definition)
+        self.merges, self.plain = self.first.model, keeps_words(definition)
         # Texts bring their own first space, since only the first of their words has one put before it.
         changed = sentencepiece_model_pb2.ModelProto.FromString(model)
         changed.normalizer_spec.add_dummy_prefix = False
         self.second = sentencepiece.SentencePieceProcessor(model_proto=changed.SerializeToString())
-        self.bytes = first_bytes(self.first), dict(enumerate(second_bytes(self.second)))
-        self.lengths = [{i: len(data) for i, data in side.items()} for side in self.bytes]
-        joined = any(re.search(b"[A-Za-z][.,;:!?]", data) for data in self.bytes[1].values())
+        known = first_bytes(self.first)
+        self.bytes = [known.get(i, b"") for i in range(max(known) + 1)], second_bytes(self.second)
+        self.lengths = [np.array([len(data) for data in side], np.int64) for side in self.bytes]
+        # Each token's number as text, as it stands inside a group and at the end of its side of one.
+        self.labels = [b"%d%c" % (i, mark) for side, end in zip(self.bytes, b"|;") for i in range(len(side)) for mark in (b","[0], end)]
+        self.widths = np.array([len(label) for label in self.labels], np.int64)
+        joined = any(re.search(b"[A-Za-z][.,;:!?]", data) for data in self.bytes[1])
         self.parts = _SPACES if joined else _SPACES_AND_MARKS
 
     def split(self, text: str | None) -> list[str]:
         """A text with a space before it as words that both tokenizers encode one by one as they do the whole."""
-        return [word for word in self.parts.split(f" {text}") if word] if text else []
+        if not text:
+            return []
+        text = f" {text}"
+        if _UNEVEN.search(text):
+            return [word for word in self.parts.split(text) if word]
+        if self.parts is _SPACES_AND_MARKS:
+            text = _MARK.sub("\0\\g<0>", text)
+        return text.replace(" ", "\0 ").split("\0")[1:]
 
     def words(self, words: list[str]) -> list[tuple]:
         plain = [self.plain and word[0] == " " and word[1:].isalpha() and is_latin(word) for word in words]
         others = iter(self.first.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        firsts = [self._merged(word) if p else next(others).ids for word, p in zip(words, plain)]
+        merged = iter(merged_ids(self.merges, (word[1:] for word in compress(words, plain)), before=_SPACE))
+        firsts = [next(merged) if p else next(others).ids for p in plain]
         seconds = self.second.encode(words, num_threads=1)
-        exact = self._same("".join(words), chain.from_iterable(firsts), chain.from_iterable(seconds))
-        return [self.word(a, b) if exact or self._same(word, a, b) else (False, 0, 0, 0, 0, b"", (), ())
-                for word, a, b in zip(words, firsts, seconds)]
-
-    def _merged(self, word: str) -> list[int]:
-        return [token.id for token in self.merges.tokenize(word.encode().decode("latin-1").translate(self.table))]
-
-    def _same(self, text: str, *sides) -> bool:
-        data = text.encode("utf-8", "surrogatepass")
-        return all(b"".join([values.get(i, b"") for i in ids]) == data for values, ids in zip(self.bytes, sides))
-
-    def word(self, a: list[int], b: list[int]) -> tuple:
-        """Cuts a word wherever tokens of both sides end."""
-        if len(a) == len(b) == 1:
-            return True, 1, 1, 1, 1, b"%d|%d" % (a[0], b[0]), (a[0] << 32 | b[0],), (1,)
-        lengths, others = self.lengths
-        links, texts, i, j, to_j, left, right = {}, [], 0, 0, 0, 0, 0
-        for to_i, x in enumerate(a, 1):
-            left += lengths[x]
-            while right < left:
-                right += others[b[to_j]]
-                to_j += 1
-            if left != right:
-                continue
-            if to_i - i == to_j - j == 1:
-                pair = x << 32 | b[j]
-                links[pair] = links.get(pair, 0) + 1
-                texts.append(f"{x}|{b[j]}")
-            else:
-                times = Counter(b[j:to_j])
-                for x, n in Counter(a[i:to_i]).items():
-                    for y, m in times.items():
-                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
-                texts.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            i, j = to_i, to_j
-        return True, len(a), len(b), len(texts), sum(links.values()), ";".join(texts).encode(), tuple(links), tuple(links.values())
+        self._empty_unless_exact(words, firsts, seconds, 0, len(words))
+        return self._aligned(firsts, seconds)
+
+    def _empty_unless_exact(self, words: list[str], firsts: list[list[int]], seconds: list[list[int]], low: int, high: int) -> None:
+        """Takes the tokens from words that they do not give back, which halving finds."""
+        data = "".join(words[low:high]).encode("utf-8", "surrogatepass")
+        if all(b"".join(map(values.__getitem__, chain.from_iterable(side[low:high]))) == data
+               for values, side in zip(self.bytes, (firsts, seconds))):
+            return
+        if high - low == 1:
+            firsts[low], seconds[low] = [], []
+            return
+        middle = (low + high) // 2
+        self._empty_unless_exact(words, firsts, seconds, low, middle)
+        self._empty_unless_exact(words, firsts, seconds, middle, high)
+
+    def _aligned(self, firsts: list[list[int]], seconds: list[list[int]]) -> list[tuple]:
+        """Cuts all words at once wherever tokens of both sides end; words end there too."""
+        sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in (firsts, seconds)]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, size.sum()) for side, size in zip((firsts, seconds), sizes)]
+        ends = [np.cumsum(lengths[tokens]) for lengths, tokens in zip(self.lengths, ids)]
+        last = [np.isin(ends[0], ends[1], assume_unique=True), np.isin(ends[1], ends[0], assume_unique=True)]
+        groups = [np.cumsum(side) - side for side in last]
+        held = [np.diff(np.flatnonzero(side), prepend=-1) for side in last]
+        word = np.repeat(np.arange(len(firsts)), sizes[0])[last[0]]
+
+        # The first side of a group stands before its second one.
+        place = [np.arange(len(ids[0])) + (np.cumsum(held[1]) - held[1])[groups[0]],
+                 np.arange(len(ids[1])) + np.cumsum(held[0])[groups[1]]]
+        label = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        label[place[0]] = 2 * ids[0] + last[0]
+        label[place[1]] = 2 * (len(self.bytes[0]) + ids[1]) + last[1]
+        text = b"".join(map(self.labels.__getitem__, label.tolist()))
+        upto = np.append(0, np.cumsum(self.widths[label]))[np.append(0, np.cumsum(sizes[0] + sizes[1]))]
+
+        # Each different token of a group's first side meets each of its second side.
+        (left, n), (right, m) = (np.unique(group << 32 | tokens, return_counts=True) for group, tokens in zip(groups, ids))
+        many = np.bincount(right >> 32, minlength=len(word))
+        start, many = (np.cumsum(many) - many)[left >> 32], many[left >> 32]
+        other = _ranges(start, many)
+        pairs = np.repeat(left << 32, many) | right[other] & 0xFFFFFFFF
+        times = np.repeat(n, many) * m[other]
+        pair_ends = 8 * np.cumsum(np.bincount(np.repeat(word[left >> 32], many), minlength=len(firsts)))
+
+        pairs, times, pair_ends = pairs.tobytes(), times.tobytes(), pair_ends.tolist()
+        bounds, upto = list(zip([0, *pair_ends], pair_ends)), upto.tolist()
+        return list(zip((sizes[0] > 0).tolist(), sizes[0].tolist(), sizes[1].tolist(), np.bincount(word, minlength=len(firsts)).tolist(),
+                        _sums(word, held[0] * held[1], len(firsts)).tolist(),
+                        [text[a:max(a, b - 1)] for a, b in zip(upto, upto[1:])],
+                        [pairs[a:b] for a, b in bounds], [times[a:b] for a, b in bounds]))
+
+
+class Words:
+    """What is known of each numbered word: its text, and in arrays the rest, which takes a fraction of the memory of rows."""
+
+    def __init__(self) -> None:
+        self.texts, self.figures = [], np.empty((0, 5), np.int64)
+        self.links = [np.empty((2, 0), np.int64)]
+
+    def take(self, words: list[tuple]) -> None:
+        """Moves words from their rows, as :meth:`Aligner.words` gives them, to the end of the arrays."""
+        if not words:
+            return
+        self.texts += [word[5] for word in words]
+        self.figures = np.concatenate([self.figures, [(*word[1:5], len(word[6]) // 8) for word in words]])
+        self.links.append(np.stack([np.frombuffer(b"".join([word[i] for word in words]), np.int64) for i in (6, 7)]))
+        words.clear()
+
+    def chosen(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens by both, groups, links and pairs of some words, and their pairs with how often each is linked."""
+        self.links = [np.concatenate(self.links, axis=1)]
+        sizes, ends = self.figures[numbers, 4], np.cumsum(self.figures[:, 4])
+        return self.figures[numbers], self.links[0][:, _ranges(ends[numbers] - sizes, sizes)]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Block:
-    """Documents of one task as words, with the words' links."""
-
-    def __init__(self, name: int) -> None:
-        self.name, self.size, self.documents = name, 0, []
-        self.numbers, self.texts, self.words = {}, {}, []
-
-    def add(self, doc_id, units: list[str], known: dict) -> None:
-        """Adds a document as its different words and how often it has each."""
-        found = Counter(units)
-        new = [unit for unit in found if unit not in self.numbers]
-        if not units or not all(known[unit][0] for unit in new):
-            self.documents.append((doc_id, "", b"", b""))
-            return
-        for unit in new:
-            self.numbers[unit] = len(self.words)
-            self.words.append(known[unit])
-            self.texts[unit] = known[unit][5]
-        digest = hashlib.sha256(b";".join(map(self.texts.__getitem__, units))).hexdigest()
-        numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int32, len(found))
-        self.documents.append((doc_id, digest, numbers.tobytes(), np.fromiter(found.values(), np.int64, len(found)).tobytes()))
+    """Documents of one task as the numbers of their words, with the words' links."""
+
+    def __init__(self, name: int, words: Words) -> None:
+        self.name, self.words, self.size, self.documents, self.units = name, words, 0, [], []
+
+    def add(self, doc_id, numbers: list[int]) -> None:
+        groups = list(map(self.words.texts.__getitem__, numbers))
+        if not groups or b"" in groups:
+            numbers, digest = [], ""
+        else:
+            digest = hashlib.sha256(b";".join(groups)).hexdigest()
+        self.documents.append((doc_id, digest))
+        self.units.append(np.array(numbers, np.int32))
 
     def rows(self, schema: pa.Schema):
         """The documents, the words' links, and the pairs to be counted by bucket."""
-        sizes = np.array([len(word[6]) for word in self.words], np.int64)
-        links, times = (np.fromiter(chain.from_iterable(word[i] for word in self.words), np.int64, sizes.sum()) for i in (6, 7))
+        count, units = len(self.documents), np.concatenate(self.units)
+        there = np.bincount(units) > 0
+        used = np.flatnonzero(there)
+        figures, (links, times) = self.words.chosen(used)
+        # Documents keep their different words and how often they have each.
+        owner = np.repeat(np.arange(count), [len(numbers) for numbers in self.units])
+        held, repeats = np.unique(owner * len(used) + (np.cumsum(there) - 1)[units], return_counts=True)
+        owner, units = np.divmod(held, max(1, len(used)))
+
+        *figures, sizes = figures.T
         codes, links = np.unique(links, return_inverse=True)
         # Pairs are numbered by bucket and code, the order in which their counts come back.
         bucket = (codes >> 32) % BUCKETS
@@ -167,20 +228,22 @@ class Block:
         place[order] = np.arange(len(order))
         links, codes, bucket = place[links], codes[order], bucket[order]
 
-        units = np.frombuffer(b"".join(document[2] for document in self.documents), np.int32)
-        repeats = np.frombuffer(b"".join(document[3] for document in self.documents), np.int64)
-        owner = np.repeat(np.arange(len(self.documents)), [len(document[2]) // 4 for document in self.documents])
-        sums = [_sums(owner, repeats * np.array([word[i] for word in self.words], np.int64)[units], len(self.documents))
-                for i in range(1, 5)]
-        for low in range(0, len(self.documents), 500):
-            columns = list(zip(*self.documents[low:low + 500])) + [values[low:low + 500] for values in sums]
+        sums = [_sums(owner, repeats * figure[units], count) for figure in figures]
+        ends = np.cumsum(np.bincount(owner, minlength=count)).tolist()
+        parts = list(zip([0, *ends], ends))
+        packed = [[values[a:b].tobytes() for a, b in parts] for values in (units.astype(np.int32), repeats.astype(np.int64))]
+        documents = [*zip(*self.documents), *packed, *sums]
+        for low in range(0, count, 500):
+            columns = [values[low:low + 500] for values in documents]
             yield _batch(schema, len(columns[0]), block=[self.name] * len(columns[0]), **dict(zip(_DOCUMENT, columns)))
         yield _batch(schema, 1, block=[self.name], sizes=[sizes.tobytes()], links=[links.tobytes()], times=[times.tobytes()])
         # A document counts once for each of its pairs, whichever of its words have it.
-        many = sizes[units]
-        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        held = links[np.repeat((np.cumsum(sizes) - sizes)[units], many) + within]
-        seen = np.bincount(np.unique(np.repeat(owner, many) * len(codes) + held) % max(1, len(codes)), minlength=len(codes))
+        seen, starts = np.zeros(len(codes), np.int64), np.cumsum(sizes) - sizes
+        for low in range(0, count, 100):
+            some = slice(parts[low][0], parts[min(count, low + 100) - 1][1])
+            many = sizes[units[some]]
+            held = np.sort(np.repeat(owner[some], many) * len(codes) + links[_ranges(starts[units[some]], many)])
+            seen += np.bincount(held[np.diff(held, prepend=-1) > 0] % max(1, len(codes)), minlength=len(codes))
         found, starts = np.unique(bucket, return_index=True)
         parts = list(zip(starts, [*starts[1:], len(order)]))
         yield _batch(schema, len(found), block=[self.name] * len(found), bucket=found.tolist(),
@@ -209,19 +272,28 @@ def _aligned_blocks(docs: DataFrame, definition: str, model: bytes) -> DataFrame
 
     def of_batches(batches):
         aligner, serial, part = Aligner(*shared.value), count(), TaskContext.get().partitionId() << 32
-        known, block, schema = Remembered(aligner.words, REMEMBERED), Block(part + next(serial)), None
+        known, words, schema = Numbered(aligner.words, REMEMBERED), Words(), None
+        block = Block(part + next(serial), words)
         for batch in batches:
             schema = schema or pa.schema([batch.schema.field("doc_id"), *_FIELDS])
             for low in range(0, batch.num_rows, 200):
                 rows = batch.slice(low, 200)
-                units = [aligner.split(text) for text in rows.column("text").to_pylist()]
-                known.learn(chain.from_iterable(units))
-                for doc_id, found in zip(rows.column("doc_id").to_pylist(), units):
-                    block.add(doc_id, found, known)
-                    block.size += sum(map(len, found))
+                bodies = rows.column("text").to_pylist()
+                numbers = known.numbers(map(aligner.split, bodies))
+                words.take(known.made)
+                for doc_id, text, found in zip(rows.column("doc_id").to_pylist(), bodies, numbers):
+                    block.add(doc_id, found)
+                    block.size += len(text or "")
                     if block.size >= BLOCK:
                         yield from block.rows(schema)
-                        block = Block(part + next(serial))
+                        block = Block(part + next(serial), words)
+                if known.full():
+                    # A block's words keep their numbers until it ends.
+                    if block.documents:
+                        yield from block.rows(schema)
+                    known.forget()
+                    words = Words()
+                    block = Block(part + next(serial), words)
         if block.documents:
             yield from block.rows(schema)
 

@@ -12,8 +12,6 @@ them waiting for another.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posada.llm.common import ship, stored
-from posada.llm.tokens import Remembered, WordEncoder, lower_case_words, packed_ids, tokenizer_text
+from posada.llm.tokens import Numbered, WordEncoder, lower_case_words, packed_ids, tokenizer_text
 
 #: Tokens of a full sequence.
 WINDOW = 2048
@@ -89,16 +87,17 @@ def _encoded(docs: DataFrame, definition: str, sources: list[str | None]) -> Dat
     queues = {source: i for i, source in enumerate(sources)}
 
     def of_batches(batches):
-        words = Remembered(WordEncoder(shared.value))
+        words = Numbered(WordEncoder(shared.value))
         part, before, end = TaskContext.get().partitionId(), [0] * (len(queues) + 1), packed_ids([END])
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 rows = batch.slice(low, 500)
                 queue, starts, found = [], [], []
-                units = [lower_case_words(text or "") for text in rows.column("text").to_pylist()]
-                words.learn(chain.from_iterable(units))
-                for text, source in zip(units, rows.column("source").to_pylist()):
-                    found.append(b"".join(map(words.__getitem__, text)) + end)
+                if words.full():
+                    words.forget()
+                numbers = words.numbers(lower_case_words(text or "") for text in rows.column("text").to_pylist())
+                for text, source in zip(numbers, rows.column("source").to_pylist()):
+                    found.append(b"".join(map(words.made.__getitem__, text)) + end)
                     queue.append(queues.get(source, len(queues)))
                     starts.append(before[queue[-1]])
                     before[queue[-1]] += len(found[-1]) // 4

@@ -7,6 +7,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import accumulate, chain, compress, pairwise
 
 from tokenizers import Tokenizer
 
@@ -18,23 +19,36 @@ REMEMBERED = 32_000_000
 ship(__name__)
 
 
-class Remembered(dict):
-    """What ``encode`` makes of each word, for words of ``most`` characters; ``encode`` takes and returns lists."""
+class Numbered(dict):
+    """Numbers words as they first appear; ``made`` holds by number what ``encode`` makes of each list of new words."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable], most: int = REMEMBERED) -> None:
         super().__init__()
-        self.encode, self.most, self.held = encode, most, 0
+        self.encode, self.most, self.held, self.new, self.made = encode, most, 0, [], []
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encodes those of ``words`` not seen before; older words may be forgotten."""
-        words = set(words)
-        if self.held > self.most:
-            self.clear()
-            self.held = 0
-        new = list(words.difference(self))
-        if new:
-            self.held += sum(map(len, new))
-            self.update(zip(new, self.encode(new)))
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+    def numbers(self, texts: Iterable[list[str]]) -> list[list[int]]:
+        """The numbers of each text's words."""
+        found = [list(map(self.__getitem__, words)) for words in texts]
+        if self.new:
+            self.held += sum(map(len, self.new))
+            self.made += self.encode(self.new)
+            self.new = []
+        return found
+
+    def full(self) -> bool:
+        """Whether the words have more than ``most`` characters, so that it is time to forget them."""
+        return self.held > self.most
+
+    def forget(self) -> None:
+        """Starts anew; numbers given before mean nothing from then on."""
+        self.clear()
+        self.made.clear()
+        self.held = 0
 
 
 def tokenizer_text(path: str) -> str:
@@ -67,12 +81,23 @@ def byte_values() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+_CHARACTERS = {byte: character for character, byte in byte_values().items()}
+
+
+def merged_ids(model, words: Iterable[str], before: str = "") -> list[list[int]]:
+    """The token numbers that a byte-level model's merges alone give for words of letters, with ``before`` put before each."""
+    return [[token.id for token in model.tokenize(
+        before + (word if word.isascii() else word.encode().decode("latin-1").translate(_CHARACTERS)))] for word in words]
+
+
 #: A mark after a letter or digit begins a token, so it may as well stand apart.
 _MARK = re.compile("[.,;:!?](?<=[a-z0-9].)")
 
 
 def is_latin(text: str) -> bool:
     """Whether all characters are below U+0100."""
+    if text.isascii():
+        return True
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -96,12 +121,11 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         self.whole = tokenizer(definition, special=True)
         self.model = self.whole.model
-        self.table = {byte: character for character, byte in byte_values().items()}
 
     def __call__(self, words: list[str]) -> list[bytes]:
         plain = [word.isalpha() and word.islower() and is_latin(word) for word in words]
         others = iter(self.whole.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [packed_ids(self._merged(word) if p else next(others).ids) for word, p in zip(words, plain)]
-
-    def _merged(self, word: str) -> list[int]:
-        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.table))]
+        merged = iter(merged_ids(self.model, compress(words, plain)))
+        ids = [next(merged) if p else next(others).ids for p in plain]
+        packed, ends = packed_ids(chain.from_iterable(ids)), accumulate((4 * len(found) for found in ids), initial=0)
+        return [packed[a:b] for a, b in pairwise(ends)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
@@ -20,6 +21,13 @@ TEXTS = [None, "", " ", "  a  b ", "a \n b\n\n  c\t d", "x▁y", "<|endoftext|>
          "unbelievable tokenization, again", "unbelievable tokenization, again", "Long words. " * 20_000]
 
 
+@pytest.fixture(scope="module")
+def aligner():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        return alignment.Aligner(tokens.tokenizer_text(os.path.join(folder, "byte_bpe_50k.json")), file.read())
+
+
 def plainly(texts, first, second):
     """Every text's result from whole texts, with all links in one list."""
     values, linked, found, counts = tokens.byte_values(), [], [], Counter()
@@ -76,6 +84,28 @@ def test_perfect_hash_is_minimal_and_knows_foreign_keys():
         hashed.places(np.array([2**50]))
 
 
+def test_texts_are_split_alike_with_and_without_uneven_spaces(aligner):
+    even = "One, two.\nThree x. y! 4. é."
+    assert aligner.split(even) == [" One", ",", " two", ".\nThree", " x", ".", " y", "!", " 4.", " é."]
+    assert aligner.split(f"{even}  z") == [*aligner.split(even)[:-1], " é.  z"]
+    assert aligner.split(f"{even}\0 z") == [*aligner.split(even)[:-1], " é.\0", " z"]
+
+
+def test_many_new_words_are_aligned_in_one_go(aligner):
+    """Python code runs once for all new words, not once for each: the number of calls hardly grows with them."""
+    def calls(words):
+        made = []
+        sys.setprofile(lambda frame, event, _: made.append(frame) if event == "call" else None)
+        try:
+            aligner._aligned([[1000, 1001]] * words, [aligner.second.encode(text)] * words)
+        finally:
+            sys.setprofile(None)
+        return len(made)
+
+    text = b"".join(aligner.bytes[0][i] for i in (1000, 1001)).decode()
+    assert calls(5000) < 2 * calls(5)
+
+
 def test_plain_words_are_encoded_by_merges_alone():
     folder = os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
