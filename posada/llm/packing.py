@@ -12,6 +12,8 @@ them waiting for another.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -74,6 +76,31 @@ def cut(first: np.ndarray, place: np.ndarray, stop: int, window: int) -> tuple[n
     return start, np.minimum(length[run] - (at - place[run]), window - at % window), at
 
 
+def divided(rounds: Rounds, queue: np.ndarray, begin: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The pieces of documents that begin at given tokens of their queues: document, start in it, length and place.
+
+    Documents that follow one another in a queue are placed together.
+    """
+    order = np.lexsort((begin, queue))
+    queue, begin, end = queue[order], begin[order], (begin + size)[order]
+    apart = np.flatnonzero((np.diff(queue) != 0) | (begin[1:] != end[:-1])) + 1
+    found = []
+    for a, b in pairwise([0, *apart.tolist(), len(order)]):
+        low, stop = int(begin[a]), int(end[b - 1])
+        step = 1024 * rounds.grain
+        runs = [rounds.places(int(queue[a]), at, min(stop, at + step)) for at in range(low, stop, step)]
+        first, place = map(np.concatenate, zip(*runs))
+        new = np.diff(place - first, prepend=-1 - first[0]) != 0
+        start, _, place = cut(first[new], place[new], stop, window)
+        first = np.union1d(start, begin[a:b])
+        piece = np.searchsorted(start, first, "right") - 1
+        of = a + np.searchsorted(begin[a:b], first, "right") - 1
+        found.append((order[of], first - begin[of], np.diff(first, append=stop), place[piece] + first - start[piece]))
+    of, *columns = map(np.concatenate, zip(*found))
+    by_document = np.argsort(of, kind="stable")
+    return of[by_document], *(column[by_document] for column in columns)
+
+
 def _large_sources(docs: DataFrame) -> list[str | None]:
     size = F.sum(F.length(F.coalesce("text", F.lit(""))) + 1)
     sizes = stored(docs.groupBy("source").agg(size.alias("size")), "packing")
@@ -141,24 +168,15 @@ def packed(docs: DataFrame, tokenizer_path: str, targets: dict[str | None, float
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 rows = batch.slice(low, 500)
-                of, starts, lengths, places, ids = [], [], [], [], []
-                for i, (queue, begin, size, data) in enumerate(zip(*(rows.column(c).to_pylist() for c in (
-                        "queue", "start", "doc_tokens", "tokens")))):
-                    for low_token in range(begin, begin + size, 1024 * grain):
-                        stop = min(begin + size, low_token + 1024 * grain)
-                        start, length, place = cut(*rounds.places(queue, low_token, stop), stop, window)
-                        start -= begin
-                        of += [i] * len(start)
-                        starts.append(start)
-                        lengths.append(length)
-                        places.append(place)
-                        ids += [data[4 * a:4 * b] for a, b in zip(start.tolist(), (start + length).tolist())]
-                of = pa.array(of, pa.int32())
-                place = np.concatenate(places)
+                queue, begin, size = (rows.column(name).to_numpy() for name in ("queue", "start", "doc_tokens"))
+                of, start, length, place = divided(rounds, queue, begin, size, window)
+                data, ends = rows.column("tokens").to_pylist(), start + length
+                ids = [data[i][4 * a:4 * b] for i, a, b in zip(of.tolist(), start.tolist(), ends.tolist())]
+                of = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(of), rows.column("source").take(of), pa.array(np.concatenate(starts)),
-                     pa.array(np.concatenate(lengths)), pa.array(ids, pa.binary()), rows.column("doc_tokens").take(of),
-                     pa.array(place // window), pa.array(place % window)], result.names)
+                    [rows.column("doc_id").take(of), rows.column("source").take(of), pa.array(start), pa.array(length),
+                     pa.array(ids, pa.binary()), rows.column("doc_tokens").take(of), pa.array(place // window),
+                     pa.array(place % window)], result.names)
 
     result = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "source string, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")])

@@ -20,7 +20,7 @@ ship(__name__)
 
 
 class Numbered(dict):
-    """Numbers words as they first appear; ``made`` holds by number what ``encode`` makes of each list of new words."""
+    """Numbers words as they first appear; what ``encode`` makes of new words is put at the end of ``made``, in that order."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable], most: int = REMEMBERED) -> None:
         super().__init__()

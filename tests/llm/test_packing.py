@@ -51,6 +51,17 @@ def test_places_are_those_of_a_real_round_robin(totals, weights):
     assert [place[i] for i in range(sum(totals))] == taking_turns(totals, rounds.quantum.tolist(), 8)
 
 
+def test_documents_placed_together_lie_where_each_would_alone():
+    rounds, sizes = packing.Rounds([700, 40, 333], [700, 40, 333], window=64, grain=8), np.array([300, 40, 1, 399, 33, 200, 100])
+    queue, begin = np.array([0, 1, 0, 0, 2, 2, 2]), np.array([0, 0, 300, 301, 0, 33, 233])
+    kept = np.array([6, 0, 3, 4, 2, 1])  # one document is in another batch
+    of, *found = packing.divided(rounds, queue[kept], begin[kept], sizes[kept], 64)
+    for i, document in enumerate(kept):
+        low, stop = int(begin[document]), int(begin[document] + sizes[document])
+        start, length, place = packing.cut(*rounds.places(int(queue[document]), low, stop), stop, 64)
+        assert [column[of == i].tolist() for column in found] == [(start - low).tolist(), length.tolist(), place.tolist()]
+
+
 def test_pieces_hold_every_token_once_and_windows_keep_the_mixture(spark, path):
     texts = ["It's 2 late\n\nagain ", None, "", "ÉCOLE Σίσυφος é ́x", "<|endoftext|>a <|startoftext|> b", "x" * 5000,
              "日本語" * 900, *(f"word{i} and some more words, " * 150 for i in range(40)), "tab\tand space wide", "same", "same"]
