@@ -9,6 +9,7 @@ import re
 import urllib.parse
 
 import pytest
+from pyspark.sql import functions as F
 
 from posada.operators import geo, reports, search, serving
 from posada.plans.common import load
@@ -285,3 +286,20 @@ def test_search_request_serving(spark, folder):
                     continue
                 want.add((c["seq"], "reservas", r["id"]))
     assert got == want
+
+
+def test_equal_searches_are_stored_compactly_and_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "PACK_CALLS", 32)
+    calls = spark.range(64).select(
+        (F.col("id") * 977).alias("seq"), F.lit("search_bookings").alias("endpoint"), F.lit(None).cast("string").alias("query"))
+    bookings = spark.range(100_000).select(
+        "id", F.lit("pendiente").alias("status"), F.lit(1).cast("bigint").alias("guest_id"), F.lit(2).cast("bigint").alias("property_id"))
+    listings = spark.createDataFrame([], "id bigint, city string, kind string, price decimal(10,2)")
+    out = tmp_path / "answers"
+    serving.search_request_serving(calls, listings, bookings).write.parquet(str(out))
+    answers = spark.read.parquet(str(out))
+    per_call = answers.groupBy("seq").agg(F.count("*").alias("n"), F.countDistinct("id").alias("ids")).collect()
+    assert {(r["seq"], r["n"], r["ids"]) for r in per_call} == {(i * 977, 100_000, 100_000) for i in range(64)}
+    assert sum(f.stat().st_size for f in out.glob("*.parquet")) < 0.4 * 64 * 100_000
+    largest = answers.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 64 * 100_000 / 8
